@@ -8,3 +8,11 @@ laptop sample and on a cluster.
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (pandas UDFs, mapInPandas bodies) are
+# pickled with their code, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -75,3 +75,382 @@ def category_basket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.top_pairs(basket.category_pairs(Pipeline(spark, data_dir).abt()), 10)
+
+
+# ------------------------------------------------------------ ingest and profiles
+def ingest_marketplace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each raw table under its declared schema; one count row per table."""
+    from ..sources.ingest import ingest
+
+    return ingest(spark, data_dir, Pipeline(spark, data_dir).store.root + "/typed")
+
+
+def raw_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import profiling
+    from ..sources.schemas import TABLES
+    from ..sources.tables import read_table
+
+    return profiling.raw_repeat_report({t: read_table(spark, data_dir, t, nan_to_null=False) for t in TABLES})
+
+
+def referential_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import profiling
+
+    raw = Pipeline(spark, data_dir).raw
+    return profiling.referential_orphans(
+        raw.shop_orders, raw.order_payments, raw.order_items, raw.buyers, raw.products, raw.sellers
+    )
+
+
+# ------------------------------------------------------------ cohorts
+def user_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Pipeline(spark, data_dir).user_months()
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the long cohort retention table."""
+    return Pipeline(spark, data_dir).run_cohort()
+
+
+def cohort_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import cohort
+
+    return cohort.cohort_matrix_wide(Pipeline(spark, data_dir).cohort())
+
+
+def month1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import cohort
+
+    return cohort.month1_retention(Pipeline(spark, data_dir).cohort())
+
+
+def mart_cohort_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import cohort
+
+    return cohort.cohort_heatmap(Pipeline(spark, data_dir).cohort())
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import cohort
+
+    return cohort.cohort_revenue(Pipeline(spark, data_dir).abt())
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import cohort
+
+    p = Pipeline(spark, data_dir)
+    return cohort.repeat_purchase_rate(p.rfm_base(), p.user_months())
+
+
+# ------------------------------------------------------------ RFM and segments
+def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Pipeline(spark, data_dir).rfm_base()
+
+
+def rfm_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    return rfm.rfm_scaled(Pipeline(spark, data_dir).rfm_base())
+
+
+def cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    base = Pipeline(spark, data_dir).rfm_base()
+    return rfm.cluster_means(base.withColumn("cluster", rfm.stand_in_cluster())).withColumn(
+        "n_users", F.col("n_users").cast("bigint")
+    )
+
+
+def rfm_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    base = Pipeline(spark, data_dir).rfm_base()
+    return rfm.label_rules(rfm.cluster_means(base.withColumn("cluster", rfm.stand_in_cluster())))
+
+
+def _stand_in_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    return rfm.stand_in_segments(Pipeline(spark, data_dir).rfm_base())
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    return rfm.segment_profile(_stand_in_segments(spark, data_dir))
+
+
+def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    return rfm.segment_lift(_stand_in_segments(spark, data_dir))
+
+
+def mart_rfm_radar(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    return rfm.rfm_radar(_stand_in_segments(spark, data_dir))
+
+
+def kpi_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    p = Pipeline(spark, data_dir)
+    return rfm.kpi_row(_stand_in_segments(spark, data_dir), p.clean_orders(), p.raw.shop_orders)
+
+
+def pareto_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+
+    return rfm.pareto_share(Pipeline(spark, data_dir).rfm_base(), 3.0)
+
+
+def silhouette_rule_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import rfm
+    from ..operators.silhouette import sampled_silhouette
+
+    base = Pipeline(spark, data_dir).rfm_base()
+    points = rfm.rfm_scaled(base).join(base.select("customer_unique_id", rfm.stand_in_cluster().alias("cluster")), "customer_unique_id")
+    return sampled_silhouette(points, "customer_unique_id", "cluster", rfm.FEATURES)
+
+
+def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster persons with k-means, name the clusters, store segments and the k sweep."""
+    return Pipeline(spark, data_dir).run_rfm_segments()
+
+
+def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    if not p.store.is_done("k_sweep"):
+        p.run_rfm_segments()
+    return p.store.read("k_sweep")
+
+
+def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    if not p.store.is_done("kmeans_centers"):
+        p.run_rfm_segments()
+    return p.store.read("kmeans_centers")
+
+
+def retarget_sleeping_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    segs = Pipeline(spark, data_dir).rfm_segments()
+    mean_m = segs.agg(F.avg("monetary")).scalar()
+    return segs.filter(F.col("segment") == "Sleeping Big-Spenders").select(
+        "customer_unique_id", "recency", "frequency", "monetary",
+        F.when(mean_m != 0, F.col("monetary") / mean_m).alias("value_lift"),
+    )
+
+
+# ------------------------------------------------------------ churn
+def user_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import churn
+
+    return churn.user_experience(Pipeline(spark, data_dir).abt())
+
+
+def churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Pipeline(spark, data_dir).churn_dataset()
+
+
+def churn_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Pipeline(spark, data_dir).churn_split(42)
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the churn model and return its hold-out metrics."""
+    _, metrics = Pipeline(spark, data_dir).run_churn()
+    return metrics
+
+
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Pipeline(spark, data_dir).churn_output("churn_scores")
+
+
+def churn_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Pipeline(spark, data_dir).churn_output("churn_importance")
+
+
+def churn_auc_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import ranking
+
+    return ranking.rank_auc(Pipeline(spark, data_dir).rfm_base(), "monetary", "is_churn")
+
+
+def churn_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import churn
+
+    rows = churn.cross_validated_auc(Pipeline(spark, data_dir).churn_dataset(), folds=5, seed=42)
+    return spark.createDataFrame(rows, "fold int, n_test bigint, auc double")
+
+
+# ------------------------------------------------------------ dashboard
+def mart_quality_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import marts
+
+    return marts.quality_bars(Pipeline(spark, data_dir).lineage())
+
+
+def dashboard_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the KPI row and chart tables from the learned segments; return the KPI row."""
+    return Pipeline(spark, data_dir).run_dashboard()["kpi"]
+
+
+def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole chain, resuming after the last finished stage."""
+    return Pipeline(spark, data_dir).refresh()
+
+
+# ------------------------------------------------------------ payments statistics
+def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.payments_valid(Pipeline(spark, data_dir).raw.order_payments)
+
+
+def hist_payment_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import stats
+
+    return stats.histogram(_valid(spark, data_dir), "payment_value", 10.0)
+
+
+def kde_payment_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import stats
+
+    return stats.gaussian_kde(_valid(spark, data_dir), "payment_value")
+
+
+def winsorize_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import stats
+
+    w = stats.winsorize(_valid(spark, data_dir), "payment_value")
+    return w.select("order_id", "payment_sequential", "payment_value", "payment_value_w")
+
+
+def spearman_value_installments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import stats
+
+    return stats.spearman(_valid(spark, data_dir), "payment_value", "payment_installments")
+
+
+def welch_card_boleto(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import stats
+
+    return stats.welch_t_test(_valid(spark, data_dir), "payment_type", "payment_value", "credit_card", "boleto")
+
+
+def welch_card_boleto_winsorized(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import stats
+
+    w = stats.winsorize(_valid(spark, data_dir), "payment_value")
+    return stats.welch_t_test(w, "payment_type", "payment_value_w", "credit_card", "boleto")
+
+
+def chi2_type_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import stats
+
+    p = Pipeline(spark, data_dir)
+    owners = p.clean_orders().select("order_id", "customer_id").dropDuplicates(["order_id"])
+    rows = (
+        p.clean_payments()
+        .join(owners, "order_id", "inner")
+        .join(p.raw.buyers.select("customer_id", "customer_state"), "customer_id", "inner")
+    )
+    return stats.chi_square_independence(rows, "payment_type", "customer_state")
+
+
+def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import approx
+
+    return approx.approx_payment_quantiles(_valid(spark, data_dir))
+
+
+# ------------------------------------------------------------ logistics
+def heat_7x24(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import logistics
+
+    return logistics.heat_7x24(Pipeline(spark, data_dir).clean_orders())
+
+
+def heat_7x24_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import logistics
+
+    p = Pipeline(spark, data_dir)
+    return logistics.heat_7x24_state(p.clean_orders(), p.raw.buyers)
+
+
+def stage_day_freq(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import logistics
+
+    return logistics.stage_day_freq(Pipeline(spark, data_dir).clean_orders())
+
+
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import logistics
+
+    return logistics.stage_durations(Pipeline(spark, data_dir).clean_orders())
+
+
+def stage_durations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import logistics
+
+    return logistics.stage_durations_by_month(Pipeline(spark, data_dir).clean_orders())
+
+
+def state_delivery_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import logistics
+
+    return logistics.state_delivery_gap(Pipeline(spark, data_dir).abt())
+
+
+def state_delivery_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import logistics
+
+    return logistics.state_delivery_gap_by_month(Pipeline(spark, data_dir).abt())
+
+
+def delivery_vs_estimate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import logistics
+
+    p = Pipeline(spark, data_dir)
+    return logistics.delivery_vs_estimate_by_state(p.clean_orders(), p.raw.buyers)
+
+
+# ------------------------------------------------------------ commerce
+def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import commerce
+
+    return commerce.category_monthly_revenue(Pipeline(spark, data_dir).abt())
+
+
+def category_revenue_english(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import commerce
+
+    p = Pipeline(spark, data_dir)
+    return commerce.category_revenue_english(p.abt(), p.raw.category_names)
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import commerce
+
+    p = Pipeline(spark, data_dir)
+    return commerce.seller_performance(p.raw.order_items, p.clean_orders(), p.raw.sellers)
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import commerce
+
+    p = Pipeline(spark, data_dir)
+    return commerce.payment_mix_by_month(p.clean_payments(), p.clean_orders())
+
+
+def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import approx
+
+    return approx.approx_monthly_buyers(Pipeline(spark, data_dir).abt())
+
+
+def approx_top_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import approx
+
+    return approx.approx_top_category_pairs(Pipeline(spark, data_dir).abt())

@@ -104,3 +104,139 @@ class Pipeline:
         if stored is None:
             return self.run_abt()
         return self._typed_abt(stored)
+
+    # ------------------------------------------------------------ derived, reused
+    def rfm_base(self) -> DataFrame:
+        from ..operators import rfm
+
+        return self.store.get_or_build("rfm_base", lambda: rfm.rfm_base(self.abt()))
+
+    def user_months(self) -> DataFrame:
+        from ..operators import cohort
+
+        return self.store.get_or_build("user_months", lambda: cohort.user_first_month(self.abt()))
+
+    # ------------------------------------------------------------ stage 2 analyses
+    def run_cohort(self) -> DataFrame:
+        from ..operators import cohort
+
+        return self.store.write("cohort", cohort.cohort_retention(self.abt()))
+
+    def cohort(self) -> DataFrame:
+        return self.store.read("cohort") if self.store.is_done("cohort") else self.run_cohort()
+
+    def run_basket(self) -> DataFrame:
+        from ..operators import basket
+
+        return self.store.write("basket", basket.category_pairs(self.abt()))
+
+    def basket(self) -> DataFrame:
+        return self.store.read("basket") if self.store.is_done("basket") else self.run_basket()
+
+    # ------------------------------------------------------------ stage 3
+    def run_rfm_segments(self, k: int = 4, n_init: int = 10, seed: int = 42, sweep_max_k: int = 8, budget_sec: float = 60.0):
+        """k-means segments (stored) and the k sweep report (stored)."""
+        from ..operators import rfm, segmentation
+
+        base = self.rfm_base()
+        segmented, model, vectors = rfm.kmeans_segments(base, k, n_init, seed)
+        stored = self.store.write("rfm_segments", segmented)
+        self.store.write("kmeans_centers", rfm.centroids_raw(model, base))
+        self.store.write("k_sweep", segmentation.k_sweep(vectors, 2, sweep_max_k, seed, budget_sec))
+        vectors.unpersist()
+        return stored
+
+    def rfm_segments(self) -> DataFrame:
+        return self.store.read("rfm_segments") if self.store.is_done("rfm_segments") else self.run_rfm_segments()
+
+    def churn_dataset(self) -> DataFrame:
+        from ..operators import churn
+
+        return self.store.get_or_build(
+            "churn_dataset", lambda: churn.churn_dataset(self.rfm_base(), churn.user_experience(self.abt()))
+        )
+
+    def churn_split(self, seed: int = 42) -> DataFrame:
+        from ..operators import churn
+
+        return self.store.get_or_build(f"churn_split_{seed}", lambda: churn.churn_split(self.churn_dataset(), 0.2, seed))
+
+    def run_churn(self, seed: int = 42):
+        """Fit on the train persons, score the test persons, store model outputs."""
+        from ..operators import churn, ranking
+
+        data = self.churn_dataset()
+        split = self.churn_split(seed)
+        assigned = data.join(split.select("customer_unique_id", "is_test"), "customer_unique_id")
+        model = churn.train(assigned.filter(~F.col("is_test")))
+        model.write().overwrite().save(f"{self.store.root}/churn_model/current")
+        scores = self.store.write("churn_scores", churn.score(model, assigned.filter(F.col("is_test"))))
+        imp = self.spark.createDataFrame(
+            [(i + 1, name, value) for i, (name, value) in enumerate(churn.importances(model))],
+            "rank int, feature string, importance double",
+        )
+        self.store.write("churn_importance", imp)
+        counts = assigned.agg(
+            F.count_if(~F.col("is_test")).cast("bigint").alias("n_train"), F.count_if(F.col("is_test")).cast("bigint").alias("n_test")
+        )
+        auc = ranking.rank_auc(scores, "churn_probability", "is_churn").select("auc")
+        metrics = self.store.write("churn_metrics", _one_row(counts, auc))
+        return model, metrics
+
+    def churn_output(self, name: str) -> DataFrame:
+        if not self.store.is_done(name):
+            self.run_churn()
+        return self.store.read(name)
+
+    # ------------------------------------------------------------ stage 4
+    def run_dashboard(self) -> dict[str, DataFrame]:
+        from ..operators import cohort, marts, rfm
+
+        segs = self.rfm_segments()
+        out = {
+            "kpi": self.store.write("kpi", rfm.kpi_row(segs, self.clean_orders(), self.raw.shop_orders)),
+            "quality_bars": self.store.write("quality_bars", marts.quality_bars(self.lineage())),
+            "cohort_heatmap": self.store.write("cohort_heatmap", cohort.cohort_heatmap(self.cohort())),
+            "rfm_radar": self.store.write("rfm_radar", rfm.rfm_radar(segs)),
+        }
+        return out
+
+    # ------------------------------------------------------------ whole chain
+    STAGE_OUTPUTS = [
+        ("clean", "stage_clean", ["clean_orders", "clean_payments", "clean_items", "lineage"]),
+        ("abt", "abt", ["abt"]),
+        ("cohort", "cohort", ["cohort"]),
+        ("basket", "basket", ["basket"]),
+        ("rfm_segments", "rfm_segments", ["rfm_segments"]),
+        ("churn", "churn_metrics", []),
+        ("dashboard", "rfm_radar", ["kpi"]),
+    ]
+
+    def refresh(self) -> DataFrame:
+        """Run every stage in dependency order, skipping stages already finished.
+
+        A stage counts as finished only once its last output's marker is
+        written, so a stop anywhere leaves that stage to be redone, and the
+        rerun writes fresh versions of its outputs.
+        """
+        runners = {
+            "clean": self.run_clean,
+            "abt": self.run_abt,
+            "cohort": self.run_cohort,
+            "basket": self.run_basket,
+            "rfm_segments": self.run_rfm_segments,
+            "churn": self.run_churn,
+            "dashboard": self.run_dashboard,
+        }
+        rows = []
+        for stage, done_marker, outputs in self.STAGE_OUTPUTS:
+            if not self.store.is_done(done_marker):
+                runners[stage]()
+            for name in outputs:
+                rows.append((name, int(self.store.marker(name)["n_rows"])))
+        return self.spark.createDataFrame(rows, "output_name string, n_rows bigint")
+
+
+def _one_row(counts: DataFrame, auc: DataFrame) -> DataFrame:
+    """Put two one-row frames side by side (both are single aggregates)."""
+    return counts.withColumn("_k", F.lit(1)).join(auc.withColumn("_k", F.lit(1)), "_k").drop("_k")

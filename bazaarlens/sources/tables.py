@@ -18,20 +18,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, nan_to_null: bool = True) -> DataFrame:
     """Cast a frame to the declared schema of ``name`` (column order included)."""
     cols = []
     for field in SCHEMAS[name].fields:
         c = F.col(field.name).cast(field.dataType)
-        if name == "order_payments" and field.name == "payment_value":
+        if nan_to_null and name == "order_payments" and field.name == "payment_value":
             c = F.nanvl(c, F.lit(None).cast("double"))
         cols.append(c.alias(field.name))
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, nan_to_null: bool = True) -> DataFrame:
     """One raw table, typed as declared, every row kept."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    return conform(spark.read.parquet(table_path(data_dir, name)), name, nan_to_null)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
