@@ -7,7 +7,7 @@ keep the work spread out:
 * :func:`global_positions` range-partitions the rows by the sort key, numbers
   them inside each range and adds the sizes of the ranges before it (a table
   with one row per partition), giving 1-based positions and running sums in the
-  global order.
+  global order. The range assignment is checkpointed so both passes agree.
 * :func:`select_ranks` finds the value at given 0-based ranks within groups by
   radix selection on a BIGINT key: each pass counts rows per 16-bit digit
   (partially aggregated, so a hot group costs one row per digit per task) and
@@ -43,7 +43,16 @@ def global_positions(
     sums = sums or {}
     n = partitions or _target_partitions(df)
     value_cols = {f"__gp_v_{name}": expr for name, expr in sums.items()}
-    ranged = df.withColumns(value_cols).repartitionByRange(n, *order_by).withColumn("__gp_pid", F.spark_partition_id())
+    # Range bounds come from a sample, so every evaluation of the exchange may
+    # cut the ranges differently. The partition ids are therefore written once
+    # with a reliable checkpoint; the numbering and the per-range totals below
+    # both read that copy.
+    ranged = (
+        df.withColumns(value_cols)
+        .repartitionByRange(n, *order_by)
+        .withColumn("__gp_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     within = Window.partitionBy("__gp_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__gp_pos", F.count(F.lit(1)).over(within)).withColumns(
         {f"__gp_c_{name}": F.sum(f"__gp_v_{name}").over(within) for name in sums}
