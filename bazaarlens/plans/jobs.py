@@ -454,3 +454,88 @@ def approx_top_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import approx
 
     return approx.approx_top_category_pairs(Pipeline(spark, data_dir).abt())
+
+
+# ------------------------------------------------------------ streams
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{Pipeline(spark, data_dir).store.root}/streams/{name}"
+
+
+def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate payments as a stream into clean and quarantine sinks."""
+    from ..sources.tables import stream_table
+    from ..streaming import validation
+
+    return validation.validate_payment_stream(
+        spark, stream_table(spark, data_dir, "order_payments"), _stream_root(spark, data_dir, "payment_validation")
+    )
+
+
+def stream_timeline_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan orders as a stream into clean and quarantine sinks."""
+    from ..sources.tables import stream_table
+    from ..streaming import validation
+
+    return validation.quarantine_order_stream(
+        spark, stream_table(spark, data_dir, "shop_orders"), _stream_root(spark, data_dir, "timeline_quarantine")
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..sources.tables import stream_table
+    from ..streaming import refresh
+
+    return refresh.daily_revenue_stream(
+        spark,
+        stream_table(spark, data_dir, "shop_orders"),
+        stream_table(spark, data_dir, "order_payments"),
+        _stream_root(spark, data_dir, "daily_revenue"),
+    )
+
+
+def stream_abt_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..sources.tables import stream_table
+    from ..streaming import refresh
+
+    p = Pipeline(spark, data_dir)
+    rows = refresh.abt_refresh_stream(
+        spark,
+        stream_table(spark, data_dir, "shop_orders"),
+        stream_table(spark, data_dir, "order_payments"),
+        stream_table(spark, data_dir, "order_items"),
+        p.raw.buyers,
+        p.raw.products,
+        _stream_root(spark, data_dir, "abt_refresh"),
+    )
+    return rows.select(
+        "order_id", "customer_unique_id", "customer_state", "purchase_dt", "purchase_month", "days_total_fulfillment",
+        "payment_value", "order_item_id", "product_id", "price", "freight_value", "product_category_name", "product_weight_g",
+    )
+
+
+def stream_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..sources.tables import stream_table
+    from ..streaming import refresh
+
+    return refresh.cohort_counts_stream(
+        spark, stream_table(spark, data_dir, "shop_orders"), Pipeline(spark, data_dir).raw.buyers,
+        _stream_root(spark, data_dir, "cohort_counts"),
+    )
+
+
+def stream_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..sources.tables import stream_table
+    from ..streaming import refresh
+
+    return refresh.category_pairs_stream(
+        spark, stream_table(spark, data_dir, "order_items"), Pipeline(spark, data_dir).raw.products,
+        _stream_root(spark, data_dir, "category_pairs"),
+    )
+
+
+def incremental_rfm_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the base table into per-person state one purchase month at a time."""
+    from ..operators import incremental
+
+    p = Pipeline(spark, data_dir)
+    return incremental.merge_all_months(p.abt(), p.store, "person_state")

@@ -6,8 +6,8 @@ takes the newest marker, so an output that was half-written when a job stopped
 is never taken as finished, and a rerun simply writes a new version. Markers
 are appended, never rewritten, which also makes concurrent writers safe.
 
-The store root is keyed by a fingerprint of the input files, so a store built
-from one set of inputs is never read back for another.
+The store root is keyed by a fingerprint of the input files and of the library
+source, so a store built from other inputs or by other code is never read back.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +29,22 @@ from .tables import table_path
 MARKER_SCHEMA = "name string, path string, n_rows bigint, written_at timestamp_ntz, token string"
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this library's source, so outputs of other code versions are never reused."""
+    h = hashlib.sha1()
+    root = Path(__file__).resolve().parent.parent
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql"):
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> str:
-    """Hash of the data folder and the files its tables consist of."""
-    h = hashlib.sha1(data_dir.rstrip("/").encode())
+    """Hash of the library version, the data folder and the files its tables consist of."""
+    h = hashlib.sha1(code_fingerprint().encode())
+    h.update(data_dir.rstrip("/").encode())
     for name in tables or TABLES:
         try:
             files = sorted(spark.read.parquet(table_path(data_dir, name)).inputFiles())
@@ -77,23 +92,50 @@ class StageStore:
             return None
         return self.spark.read.parquet(m["path"])
 
+    @staticmethod
+    def _token() -> str:
+        return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+    def _commit(self, name: str, path: str, n_rows: int, token: str) -> None:
+        marker = self.spark.createDataFrame(
+            [(name, path, n_rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), token)],
+            MARKER_SCHEMA,
+        )
+        marker.coalesce(1).write.mode("append").parquet(self._marker_dir(name))
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and commit it with a marker."""
-        token = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        token = self._token()
         path = f"{self.root}/{name}/v-{token}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         stored = self.spark.read.parquet(path)
-        n_rows = stored.count()
-        marker = self.spark.createDataFrame(
-            [(name, path, n_rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), token)],
-            MARKER_SCHEMA,
-        )
-        marker.coalesce(1).write.mode("append").parquet(self._marker_dir(name))
+        self._commit(name, path, stored.count(), token)
         return stored
 
+    def write_group(self, name: str, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several frames as one version, committed by a single marker.
+
+        The marker's row count is that of the first part.
+        """
+        token = self._token()
+        path = f"{self.root}/{name}/v-{token}"
+        stored = {}
+        for part, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{path}/{part}")
+            stored[part] = self.spark.read.parquet(f"{path}/{part}")
+        first = next(iter(stored.values()))
+        self._commit(name, path, first.count(), token)
+        return stored
+
+    def read_group(self, name: str, parts: list[str]) -> dict[str, DataFrame] | None:
+        m = self.marker(name)
+        if m is None:
+            return None
+        return {part: self.spark.read.parquet(f"{m['path']}/{part}") for part in parts}
+
     def get_or_build(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Read the finished output, or build and commit it."""
         stored = self.read(name)
