@@ -139,7 +139,7 @@ def importances(model) -> list[tuple[str, float]]:
     return sorted(zip(names, [float(v) for v in values]), key=lambda x: (-x[1], x[0]))
 
 
-def cross_validated_auc(dataset: DataFrame, folds: int = 5, seed: int = 42, parallel: int = 2) -> list[tuple[int, int, float | None]]:
+def cross_validated_auc(dataset: DataFrame, folds: int = 5, seed: int = 42, parallel: int = 5) -> list[tuple[int, int, float | None]]:
     """Train on all folds but one, score the held-out fold, for every fold.
 
     Fold fits are independent Spark jobs and run ``parallel`` at a time.

@@ -10,6 +10,8 @@ evaluated once and inlined into the per-row plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -213,14 +215,18 @@ def feature_vectors(scaled: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled)
 
 
-def fit_kmeans(vectors: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 50):
-    """Best of ``n_init`` k-means runs (lowest training cost), seeds seed, seed+1, ..."""
-    best = None
-    for i in range(n_init):
+def fit_kmeans(vectors: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 50, parallel: int = 4):
+    """Best of ``n_init`` k-means runs (lowest training cost; ties to the lower
+    seed), seeds seed, seed+1, ... The runs are independent distributed fits
+    over the same persisted vectors and are submitted ``parallel`` at a time."""
+
+    def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    return best
+        return model.summary.trainingCost, i, model
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, n_init))) as pool:
+        fits = list(pool.map(fit, range(n_init)))
+    return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
 def kmeans_segments(rfm: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42, max_iter: int = 50):
