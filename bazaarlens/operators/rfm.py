@@ -265,5 +265,5 @@ def centroids_raw(model, rfm: DataFrame) -> DataFrame:
         return F.expm1(F.col(f"{c}_z") * stats.getField(f"sd_{c}") + stats.getField(f"mu_{c}"))
 
     return centers.select(
-        "cluster", back("r").alias("recency"), back("f").alias("frequency"), back("m").alias("monetary")
+        "cluster", back("r").alias("recency"), back("f").alias("frequency"), back("m").alias("monetary"), "r_z", "f_z", "m_z"
     )
