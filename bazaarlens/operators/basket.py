@@ -63,3 +63,33 @@ def top_pairs(pairs: DataFrame, k: int = 10, count_col: str = "n") -> DataFrame:
         F.row_number().over(Window.orderBy(F.col(count_col).desc(), "category_a", "category_b")).cast("int"),
     )
     return ranked.select("rank", "category_a", "category_b", count_col)
+
+
+def pair_lift(lines: DataFrame) -> DataFrame:
+    """Support, confidence and lift of every ordered category pair.
+
+    support = orders with both / orders with any category; confidence(a -> b)
+    = orders with both / orders with a; lift = confidence / share of orders
+    with b. Per-category order counts are one partially aggregated pass over
+    distinct (order, category) rows.
+    """
+    present = (
+        lines.filter(F.col("order_id").isNotNull() & F.col("product_category_name").isNotNull())
+        .select("order_id", "product_category_name")
+        .dropDuplicates()
+    )
+    n_orders = present.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
+    per_cat = present.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("n_cat"))
+    a = per_cat.select(F.col("product_category_name").alias("category_a"), F.col("n_cat").alias("n_a"))
+    b = per_cat.select(F.col("product_category_name").alias("category_b"), F.col("n_cat").alias("n_b"))
+    pairs = category_pairs(lines).join(a, "category_a").join(b, "category_b")
+    return pairs.select(
+        "category_a",
+        "category_b",
+        "n",
+        F.col("n_a").cast("bigint").alias("n_a"),
+        F.col("n_b").cast("bigint").alias("n_b"),
+        (F.col("n") / n_orders).alias("support"),
+        (F.col("n") / F.col("n_a")).alias("confidence"),
+        (F.col("n") * n_orders / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+    )

@@ -224,7 +224,8 @@ def quality_lineage(orders: DataFrame, payments: DataFrame, items: DataFrame) ->
 
 
 def lineage_from_counts(n_payments, n_valid, n_orders, n_timeline_ok, n_clean, spark) -> DataFrame:
-    """Lineage rows from already known counts (used when stage outputs are stored)."""
+    """Lineage rows from counts already known, e.g. the row count of a stored
+    clean-orders output, so the reconciliation need not run a second time."""
     rows = [("schema", n_payments, n_valid), ("timeline", n_orders, n_timeline_ok), ("reconciliation", n_timeline_ok, n_clean)]
     df = spark.createDataFrame(rows, "step string, n_in bigint, n_out bigint")
     n_dropped = F.col("n_in") - F.col("n_out")

@@ -539,3 +539,8 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     p = Pipeline(spark, data_dir)
     return incremental.merge_all_months(p.abt(), p.store, "person_state")
+
+
+def basket_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift of every category pair, for cross-selling rules."""
+    return basket.pair_lift(Pipeline(spark, data_dir).abt())

@@ -66,7 +66,11 @@ class Pipeline:
             "order_payments",
         )
         out["clean_items"] = conform(self.store.write("clean_items", items), "order_items")
-        out["lineage"] = self.store.write("lineage", cleaning.quality_lineage(orders, payments, items))
+        pay = payments.agg(F.count(F.lit(1)).alias("n"), F.count_if(cleaning.payment_is_valid()).alias("v")).collect()[0]
+        ords = orders.agg(F.count(F.lit(1)).alias("n"), F.count_if(~cleaning.timeline_anomaly()).alias("t")).collect()[0]
+        n_clean = int(self.store.marker("clean_orders")["n_rows"])
+        lineage = cleaning.lineage_from_counts(pay["n"], pay["v"], ords["n"], ords["t"], n_clean, self.spark)
+        out["lineage"] = self.store.write("lineage", lineage)
         self.store.write("stage_clean", self.spark.range(1))
         return out
 

@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import TABLES
-from .tables import read_table
+from .tables import read_csv_table, read_table
 
 
-def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def ingest(spark: SparkSession, data_dir: str, out_dir: str, source_format: str = "parquet") -> DataFrame:
     """Write every table under its declared schema, replacing earlier output.
 
+    ``source_format`` is ``parquet`` (``<table>.parquet``) or ``csv``
+    (``<table>.csv``, a file or a folder of CSV files with a header line).
+
     Returns one row per table: rows read (equal to rows written, which is
     checked by re-reading the output) and rows whose first column is null.
     """
     rows = []
     for name in TABLES:
-        df = read_table(spark, data_dir, name)
+        if source_format == "csv":
+            df = read_csv_table(spark, f"{data_dir.rstrip('/')}/{name}.csv", name)
+        else:
+            df = read_table(spark, data_dir, name)
         target = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(target)
         stored = spark.read.parquet(target)

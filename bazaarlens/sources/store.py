@@ -116,18 +116,15 @@ class StageStore:
         return stored
 
     def write_group(self, name: str, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several frames as one version, committed by a single marker.
-
-        The marker's row count is that of the first part.
-        """
+        """Write several frames as one version, committed by a single marker
+        (whose row count is left unknown, -1)."""
         token = self._token()
         path = f"{self.root}/{name}/v-{token}"
         stored = {}
         for part, df in parts.items():
             df.write.mode("overwrite").parquet(f"{path}/{part}")
             stored[part] = self.spark.read.parquet(f"{path}/{part}")
-        first = next(iter(stored.values()))
-        self._commit(name, path, first.count(), token)
+        self._commit(name, path, -1, token)
         return stored
 
     def read_group(self, name: str, parts: list[str]) -> dict[str, DataFrame] | None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .schemas import SCHEMAS
 
@@ -58,3 +59,38 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+# Tokens a pandas CSV reader treats as missing by default; CSV exports written
+# by pandas tools use them for nulls, so they are read back as null.
+CSV_NA_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
+    """A raw table from CSV export files, typed as declared.
+
+    Every column is read as text first, missing-value tokens become null, then
+    each column is cast to its declared type; under ANSI mode a malformed time
+    or number fails the read instead of silently becoming null. Text keeps its
+    case and white space as stored.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in SCHEMAS[name].fields])
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", header)
+        .option("mode", "FAILFAST")
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .csv(path)
+    )
+    cols = []
+    for f in SCHEMAS[name].fields:
+        c = F.when(F.col(f.name).isin(CSV_NA_TOKENS), F.lit(None)).otherwise(F.col(f.name))
+        if isinstance(f.dataType, T.IntegerType):
+            # Exports of integer columns holding nulls write whole numbers as "12.0".
+            c = c.cast("double")
+        cols.append(c.alias(f.name))
+    return conform(raw.select(*cols), name)
