@@ -155,3 +155,35 @@ def repeat_purchase_rate(rfm: DataFrame, pairs: DataFrame) -> DataFrame:
         (100.0 * F.col("n_repeat") / F.col("n_users")).alias("repeat_pct"),
     )
 
+
+
+def cohort_retention_by_state(abt: DataFrame) -> DataFrame:
+    """Long retention table per (buyer state, first month, month offset).
+
+    A person can buy under several addresses; their state is the buyer state of
+    their earliest purchase (ties: the smallest state name). Months and that
+    first (time, state) pair are both gathered by partial aggregation per
+    person, so one pass and one exchange serve both.
+    """
+    persons = (
+        abt.filter(F.col("customer_unique_id").isNotNull() & F.col("purchase_month").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(
+            F.collect_set("purchase_month").alias("months"),
+            F.min(F.struct("order_purchase_timestamp", "customer_state")).alias("_first"),
+        )
+    )
+    pairs = persons.select(
+        F.col("_first.customer_state").alias("customer_state"),
+        F.explode("months").alias("purchase_month"),
+        F.array_min("months").alias("first_month"),
+    ).withColumn("cohort_index", month_offset("purchase_month", "first_month"))
+    keys = ["customer_state", "first_month"]
+    counts = pairs.groupBy(*keys, "cohort_index").agg(F.count(F.lit(1)).alias("n_users"))
+    sizes = counts.filter(F.col("cohort_index") == 0).select(*keys, F.col("n_users").alias("_n0"))
+    return counts.join(sizes, keys).select(
+        *keys,
+        "cohort_index",
+        F.col("n_users").cast("bigint").alias("n_users"),
+        (F.bround(F.col("n_users") / F.col("_n0"), 4) * 100).alias("retention_pct"),
+    )

@@ -178,3 +178,52 @@ def delivery_vs_estimate_by_state(clean_orders: DataFrame, buyers: DataFrame) ->
     )
 
 
+
+
+def seller_delivery_gap(abt: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state: delivered shipments, their mean and median delivery
+    days, and the mean excess over the buyer state's own mean.
+
+    A shipment is one distinct (order, seller) pair; the order-level columns
+    are equal on copies, so a plain distinct over them keeps one row per pair
+    with a hash aggregate. Where the buyer lives
+    drives most of the delivery time, so each shipment is set against the mean
+    of all delivered orders to the same buyer state; the mean excess isolates
+    what shipping from the seller's state adds. Sellers meet the shipments
+    through a size-checked automatic broadcast (or AQE's skew split of a shuffle
+    join), and every aggregate is partial, so a seller holding a large share of
+    the rows only enlarges its state's partial sums.
+    """
+    delivered = abt.filter(
+        F.col("days_total_fulfillment").isNotNull() & F.col("customer_state").isNotNull() & F.col("seller_id").isNotNull()
+    )
+    shipments = (
+        delivered.select(
+            "order_id",
+            "seller_id",
+            "customer_state",
+            "days_total_fulfillment",
+            elapsed_micros("order_purchase_timestamp", "order_delivered_customer_date").alias("micros"),
+        )
+        .distinct()
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+    )
+    buyer_base = (
+        delivery_order_grain(abt)
+        .groupBy("customer_state")
+        .agg(F.avg("days_total_fulfillment").alias("buyer_state_days"))
+    )
+    measured = shipments.join(buyer_base, "customer_state", "inner")
+    stats = measured.groupBy("seller_state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_shipments"),
+        F.countDistinct("seller_id").cast("bigint").alias("n_sellers"),
+        F.avg("days_total_fulfillment").alias("mean_days"),
+        F.avg("buyer_state_days").alias("buyer_base_days"),
+        F.avg(F.col("days_total_fulfillment") - F.col("buyer_state_days")).alias("excess_days"),
+    )
+    med = median_of(shipments, ["seller_state"], "micros", "_med").select(
+        "seller_state", (F.col("_med") / F.lit(float(MICROS_PER_DAY))).alias("median_days")
+    )
+    return stats.join(med, "seller_state", "left").select(
+        "seller_state", "n_shipments", "n_sellers", "mean_days", "median_days", "buyer_base_days", "excess_days"
+    )

@@ -136,6 +136,13 @@ def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.cohort_revenue(Pipeline(spark, data_dir).abt())
 
 
+def cohort_retention_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention cohorts split by the state of each person's first purchase."""
+    from ..operators import cohort
+
+    return cohort.cohort_retention_by_state(Pipeline(spark, data_dir).abt())
+
+
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import cohort
 
@@ -409,6 +416,14 @@ def state_delivery_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     return logistics.state_delivery_gap_by_month(Pipeline(spark, data_dir).abt())
 
 
+def seller_delivery_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery days per seller state, set against each buyer state's own mean."""
+    from ..operators import logistics
+
+    p = Pipeline(spark, data_dir)
+    return logistics.seller_delivery_gap(p.abt(), p.raw.sellers)
+
+
 def delivery_vs_estimate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import logistics
 
