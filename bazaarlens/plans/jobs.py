@@ -13,32 +13,39 @@ from .stages import Pipeline
 
 # ------------------------------------------------------------ stage 1
 def payments_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows that pass the payment rules: positive value, at least one installment, known type."""
     return cleaning.payments_valid(Pipeline(spark, data_dir).raw.order_payments)
 
 
 def payment_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of payments and orders breaking each declared contract rule, one row per rule."""
     raw = Pipeline(spark, data_dir).raw
     return cleaning.payment_contract_audit(raw.order_payments, raw.shop_orders)
 
 
 def order_timeline_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its five timeline anomaly flags and whether any is set."""
     return cleaning.order_timeline_flags(Pipeline(spark, data_dir).raw.shop_orders)
 
 
 def orders_timeline_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with no timeline anomaly."""
     return cleaning.orders_timeline_clean(Pipeline(spark, data_dir).raw.shop_orders)
 
 
 def order_item_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, item prices plus freight, summed in exact cents."""
     return cleaning.order_item_total(Pipeline(spark, data_dir).raw.order_items)
 
 
 def order_payment_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the sum of its valid payment values."""
     raw = Pipeline(spark, data_dir).raw
     return cleaning.order_payment_total(cleaning.payments_valid(raw.order_payments))
 
 
 def financial_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose item charges and valid payments differ by more than five cents."""
     raw = Pipeline(spark, data_dir).raw
     return cleaning.financial_mismatch(
         cleaning.order_item_total(raw.order_items),
@@ -52,10 +59,12 @@ def clean_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payments_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid payments of orders that survive both the timeline scan and reconciliation."""
     return Pipeline(spark, data_dir).clean_payments()
 
 
 def quality_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in, dropped, drop rate and rows out of each cleaning step."""
     return Pipeline(spark, data_dir).lineage()
 
 
@@ -66,14 +75,17 @@ def build_order_item_abt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean order: purchase time, purchase month and fulfilment time in fractional days."""
     return abt_ops.order_features(Pipeline(spark, data_dir).clean_orders())
 
 
 def category_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders containing both categories, for every ordered pair of different categories."""
     return basket.category_pairs(Pipeline(spark, data_dir).abt())
 
 
 def basket_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten category pairs bought together in the most orders, ranked."""
     return basket.top_pairs(basket.category_pairs(Pipeline(spark, data_dir).abt()), 10)
 
 
@@ -86,6 +98,7 @@ def ingest_marketplace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows, repeated natural keys and null keys per raw table."""
     from ..operators import profiling
     from ..sources.schemas import TABLES
     from ..sources.tables import read_table
@@ -94,6 +107,7 @@ def raw_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referential_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken references between raw tables, and orders without items or payments."""
     from ..operators import profiling
 
     raw = Pipeline(spark, data_dir).raw
@@ -104,6 +118,7 @@ def referential_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ cohorts
 def user_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's purchase months with the first month and the offset from it."""
     return Pipeline(spark, data_dir).user_months()
 
 
@@ -113,24 +128,28 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention as a matrix: one row per cohort, one column per month offset 0-11."""
     from ..operators import cohort
 
     return cohort.cohort_matrix_wide(Pipeline(spark, data_dir).cohort())
 
 
 def month1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all cohort persons who buy again in the month after their first."""
     from ..operators import cohort
 
     return cohort.month1_retention(Pipeline(spark, data_dir).cohort())
 
 
 def mart_cohort_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention heat-map cells over the first twelve observed offsets, cohorts as month text."""
     from ..operators import cohort
 
     return cohort.cohort_heatmap(Pipeline(spark, data_dir).cohort())
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per cohort cell, and revenue per cohort person."""
     from ..operators import cohort
 
     return cohort.cohort_revenue(Pipeline(spark, data_dir).abt())
@@ -144,6 +163,7 @@ def cohort_retention_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of persons with more than one order, overall and per first month."""
     from ..operators import cohort
 
     p = Pipeline(spark, data_dir)
@@ -152,16 +172,19 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ RFM and segments
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency, monetary value and churn flag per person."""
     return Pipeline(spark, data_dir).rfm_base()
 
 
 def rfm_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-transformed, standardised RFM features per person."""
     from ..operators import rfm
 
     return rfm.rfm_scaled(Pipeline(spark, data_dir).rfm_base())
 
 
 def cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean recency, frequency and monetary value per (stand-in) cluster."""
     from ..operators import rfm
 
     base = Pipeline(spark, data_dir).rfm_base()
@@ -171,6 +194,7 @@ def cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business segment name of each cluster from its means against the medians of all means."""
     from ..operators import rfm
 
     base = Pipeline(spark, data_dir).rfm_base()
@@ -184,24 +208,28 @@ def _stand_in_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: mean R/F/M, revenue, person count and share."""
     from ..operators import rfm
 
     return rfm.segment_profile(_stand_in_segments(spark, data_dir))
 
 
 def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: share of persons and revenue, and mean value over the overall mean."""
     from ..operators import rfm
 
     return rfm.segment_lift(_stand_in_segments(spark, data_dir))
 
 
 def mart_rfm_radar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment means of R/F/M, each also scaled by its largest segment mean."""
     from ..operators import rfm
 
     return rfm.rfm_radar(_stand_in_segments(spark, data_dir))
 
 
 def kpi_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard KPI row: persons, revenue, VIP share and data-quality pass rate."""
     from ..operators import rfm
 
     p = Pipeline(spark, data_dir)
@@ -209,12 +237,14 @@ def kpi_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pareto_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share of the top 3% of persons and the least share of persons holding half."""
     from ..operators import rfm
 
     return rfm.pareto_share(Pipeline(spark, data_dir).rfm_base(), 3.0)
 
 
 def silhouette_rule_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of the stand-in clusters, estimated on a seeded sample of persons."""
     from ..operators import rfm
     from ..operators.silhouette import sampled_silhouette
 
@@ -229,6 +259,7 @@ def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and sampled silhouette for k = 2..8 under a wall-clock budget."""
     p = Pipeline(spark, data_dir)
     if not p.store.is_done("k_sweep"):
         p.run_rfm_segments()
@@ -236,6 +267,7 @@ def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centres of the four learned segments in raw recency, frequency and monetary units."""
     p = Pipeline(spark, data_dir)
     if not p.store.is_done("kmeans_centers"):
         p.run_rfm_segments()
@@ -243,6 +275,7 @@ def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retarget_sleeping_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons in the Sleeping Big-Spenders segment with value and lift, for retargeting."""
     segs = Pipeline(spark, data_dir).rfm_segments()
     mean_m = segs.agg(F.avg("monetary")).scalar()
     return segs.filter(F.col("segment") == "Sleeping Big-Spenders").select(
@@ -253,16 +286,19 @@ def retarget_sleeping_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ churn
 def user_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person, mean fulfilment days, freight and product weight over item rows."""
     from ..operators import churn
 
     return churn.user_experience(Pipeline(spark, data_dir).abt())
 
 
 def churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn model table: value and experience features with the churn label."""
     return Pipeline(spark, data_dir).churn_dataset()
 
 
 def churn_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratified, seeded 80/20 train/test assignment of persons."""
     return Pipeline(spark, data_dir).churn_split(42)
 
 
@@ -273,20 +309,24 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of each held-out person from the trained model."""
     return Pipeline(spark, data_dir).churn_output("churn_scores")
 
 
 def churn_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature importances of the churn model, largest first."""
     return Pipeline(spark, data_dir).churn_output("churn_importance")
 
 
 def churn_auc_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC-AUC of monetary value taken as a churn score over all persons."""
     from ..operators import ranking
 
     return ranking.rank_auc(Pipeline(spark, data_dir).rfm_base(), "monetary", "is_churn")
 
 
 def churn_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ROC-AUC and test size of each of five stratified cross-validation folds."""
     from ..operators import churn
 
     rows = churn.cross_validated_auc(Pipeline(spark, data_dir).churn_dataset(), folds=5, seed=42)
@@ -295,6 +335,7 @@ def churn_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ dashboard
 def mart_quality_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows dropped at each cleaning step, ordered from fewest to most."""
     from ..operators import marts
 
     return marts.quality_bars(Pipeline(spark, data_dir).lineage())
@@ -316,18 +357,21 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hist_payment_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of valid payment values in fixed-width bins."""
     from ..operators import stats
 
     return stats.histogram(_valid(spark, data_dir), "payment_value", 10.0)
 
 
 def kde_payment_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of valid payment values on an even grid."""
     from ..operators import stats
 
     return stats.gaussian_kde(_valid(spark, data_dir), "payment_value")
 
 
 def winsorize_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid payment values clipped to their 1st and 99th percentiles."""
     from ..operators import stats
 
     w = stats.winsorize(_valid(spark, data_dir), "payment_value")
@@ -335,18 +379,21 @@ def winsorize_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spearman_value_installments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rank correlation of payment value and installments."""
     from ..operators import stats
 
     return stats.spearman(_valid(spark, data_dir), "payment_value", "payment_installments")
 
 
 def welch_card_boleto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of payment value, credit card against boleto."""
     from ..operators import stats
 
     return stats.welch_t_test(_valid(spark, data_dir), "payment_type", "payment_value", "credit_card", "boleto")
 
 
 def welch_card_boleto_winsorized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card-against-boleto Welch test after clipping values to the 1st-99th percentiles."""
     from ..operators import stats
 
     w = stats.winsorize(_valid(spark, data_dir), "payment_value")
@@ -354,6 +401,7 @@ def welch_card_boleto_winsorized(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def chi2_type_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test of independence of payment type and buyer state."""
     from ..operators import stats
 
     p = Pipeline(spark, data_dir)
@@ -367,6 +415,7 @@ def chi2_type_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of payment value per type."""
     from ..operators import approx
 
     return approx.approx_payment_quantiles(_valid(spark, data_dir))
@@ -374,12 +423,14 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ logistics
 def heat_7x24(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per weekday and hour of purchase, all 168 cells."""
     from ..operators import logistics
 
     return logistics.heat_7x24(Pipeline(spark, data_dir).clean_orders())
 
 
 def heat_7x24_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per weekday and hour of purchase within each buyer state."""
     from ..operators import logistics
 
     p = Pipeline(spark, data_dir)
@@ -387,30 +438,35 @@ def heat_7x24_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_day_freq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per whole-day duration of each logistics stage."""
     from ..operators import logistics
 
     return logistics.stage_day_freq(Pipeline(spark, data_dir).clean_orders())
 
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days of each logistics stage and its share of the lead time."""
     from ..operators import logistics
 
     return logistics.stage_durations(Pipeline(spark, data_dir).clean_orders())
 
 
 def stage_durations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days and share of each logistics stage per purchase month."""
     from ..operators import logistics
 
     return logistics.stage_durations_by_month(Pipeline(spark, data_dir).clean_orders())
 
 
 def state_delivery_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery days per buyer state and the gap to the base state."""
     from ..operators import logistics
 
     return logistics.state_delivery_gap(Pipeline(spark, data_dir).abt())
 
 
 def state_delivery_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery-day gap of each state to the base state within each purchase month."""
     from ..operators import logistics
 
     return logistics.state_delivery_gap_by_month(Pipeline(spark, data_dir).abt())
@@ -425,6 +481,7 @@ def seller_delivery_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_vs_estimate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer state, late deliveries against the promised date and mean days early."""
     from ..operators import logistics
 
     p = Pipeline(spark, data_dir)
@@ -433,12 +490,14 @@ def delivery_vs_estimate_by_state(spark: SparkSession, data_dir: str) -> DataFra
 
 # ------------------------------------------------------------ commerce
 def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item revenue, items and orders per category and purchase month."""
     from ..operators import commerce
 
     return commerce.category_monthly_revenue(Pipeline(spark, data_dir).abt())
 
 
 def category_revenue_english(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item revenue per category under its English name, untranslated ones kept."""
     from ..operators import commerce
 
     p = Pipeline(spark, data_dir)
@@ -446,6 +505,7 @@ def category_revenue_english(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: orders, items, revenue and late share over clean delivered orders."""
     from ..operators import commerce
 
     p = Pipeline(spark, data_dir)
@@ -453,6 +513,7 @@ def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rows, value and value share of each payment type among clean payments."""
     from ..operators import commerce
 
     p = Pipeline(spark, data_dir)
@@ -460,12 +521,14 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buying persons per purchase month."""
     from ..operators import approx
 
     return approx.approx_monthly_buyers(Pipeline(spark, data_dir).abt())
 
 
 def approx_top_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent cross-category pairs for dashboards (counted exactly)."""
     from ..operators import approx
 
     return approx.approx_top_category_pairs(Pipeline(spark, data_dir).abt())
@@ -497,6 +560,7 @@ def stream_timeline_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily paid revenue and orders, kept current by a stream, late rows included."""
     from ..sources.tables import stream_table
     from ..streaming import refresh
 
@@ -509,6 +573,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_abt_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item-grain base table kept current by a stream as rows arrive in any order."""
     from ..sources.tables import stream_table
     from ..streaming import refresh
 
@@ -529,6 +594,7 @@ def stream_abt_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohort cell sizes kept current by a stream; late orders can move a first month."""
     from ..sources.tables import stream_table
     from ..streaming import refresh
 
@@ -539,6 +605,7 @@ def stream_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category-pair co-occurrence counts kept current by a stream of item rows."""
     from ..sources.tables import stream_table
     from ..streaming import refresh
 

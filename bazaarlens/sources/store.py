@@ -104,9 +104,16 @@ class StageStore:
         marker.coalesce(1).write.mode("append").parquet(self._marker_dir(name))
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``name`` and commit it with a marker."""
+        """Write ``df`` as a new version of ``name`` and commit it with a marker.
+
+        A partitioned output is rebalanced on its partition columns first, so
+        each folder gets a few files instead of one per task, while AQE splits
+        a folder that holds a large share of the rows over several tasks.
+        """
         token = self._token()
         path = f"{self.root}/{name}/v-{token}"
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
