@@ -1,13 +1,15 @@
 """Choosing the number of segments: a k-means sweep under a time budget.
 
 The scaled vectors are persisted once by the caller; each k is one
-distributed ``pyspark.ml`` fit. The budget is checked before each fit, so
-the sweep returns the values it finished when time runs out.
+distributed ``pyspark.ml`` fit, and up to ``parallel`` fits run as concurrent
+Spark jobs. The budget is checked when a fit starts and fits start in k order,
+so when time runs out the sweep returns the smallest k values it finished.
 """
 
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
@@ -26,17 +28,21 @@ def k_sweep(
     budget_sec: float = 60.0,
     sample_size: int = SAMPLE_SIZE,
     max_iter: int = 50,
+    parallel: int = 4,
 ) -> DataFrame:
     """One row per finished k: inertia (sum of squared distances) and silhouette."""
     spark = vectors.sparkSession
-    rows = []
     started = time.monotonic()
-    for k in range(k_min, k_max + 1):
+
+    def one(k: int):
         if time.monotonic() - started > budget_sec:
-            break
+            return None
         t0 = time.monotonic()
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
         labelled = model.transform(vectors).select("customer_unique_id", "cluster", "r_z", "f_z", "m_z")
         sil = sampled_silhouette(labelled, "customer_unique_id", "cluster", ["r_z", "f_z", "m_z"], sample_size, seed)
-        rows.append((k, float(model.summary.trainingCost), sil.collect()[0]["silhouette"], time.monotonic() - t0))
+        return (k, float(model.summary.trainingCost), sil.collect()[0]["silhouette"], time.monotonic() - t0)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = [r for r in pool.map(one, range(k_min, k_max + 1)) if r is not None]
     return spark.createDataFrame(rows, SWEEP_SCHEMA).withColumn("k", F.col("k").cast("int"))
