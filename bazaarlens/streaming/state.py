@@ -11,6 +11,10 @@ any amount. Each micro-batch therefore
    of those buckets only (partition pruning), and overwrites those bucket
    partitions of the derived table.
 
+Both writes are rebalanced on ``bucket`` first, so a batch writes a few files
+per bucket rather than one per task and bucket; AQE splits a bucket holding a
+hot key over several tasks.
+
 The derived table is always a pure function of the landed rows, so a restart
 from the last committed offset converges to the same result as an
 uninterrupted run.
@@ -47,7 +51,8 @@ class BucketedState:
         touched = [r["bucket"] for r in tagged.select("bucket").distinct().collect()]
         if touched:
             (
-                tagged.write.mode("overwrite")
+                tagged.hint("rebalance", "bucket")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("bucket", "batch_id")
                 .parquet(self.path(f"landing/{name}"))
@@ -82,6 +87,7 @@ class BucketedState:
         )
         (
             present.unionByName(filler)
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
