@@ -8,7 +8,7 @@ their presentation pivots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import money_sum
@@ -36,11 +36,20 @@ def cohort_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("first_month", "cohort_index").agg(F.count(F.lit(1)).alias("n_users"))
 
 
+def with_cohort_size(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_n0``, the offset-0 cell size of each cohort, to its cells.
+
+    A window over the aggregated cells (a handful of rows per cohort) instead
+    of a self-join, so the person-level aggregation runs once.
+    """
+    size = F.max(F.when(F.col("cohort_index") == 0, F.col("n_users"))).over(Window.partitionBy(*keys))
+    return counts.withColumn("_n0", size).filter(F.col("_n0").isNotNull())
+
+
 def cohort_retention(abt: DataFrame) -> DataFrame:
     """Long retention table: cell size over the cohort size, 4 decimals half-even, x 100."""
     counts = cohort_counts(user_first_month(abt))
-    sizes = counts.filter(F.col("cohort_index") == 0).select("first_month", F.col("n_users").alias("_n0"))
-    return counts.join(sizes, "first_month").select(
+    return with_cohort_size(counts, ["first_month"]).select(
         "first_month",
         "cohort_index",
         F.col("n_users").cast("bigint").alias("n_users"),
@@ -180,8 +189,7 @@ def cohort_retention_by_state(abt: DataFrame) -> DataFrame:
     ).withColumn("cohort_index", month_offset("purchase_month", "first_month"))
     keys = ["customer_state", "first_month"]
     counts = pairs.groupBy(*keys, "cohort_index").agg(F.count(F.lit(1)).alias("n_users"))
-    sizes = counts.filter(F.col("cohort_index") == 0).select(*keys, F.col("n_users").alias("_n0"))
-    return counts.join(sizes, keys).select(
+    return with_cohort_size(counts, keys).select(
         *keys,
         "cohort_index",
         F.col("n_users").cast("bigint").alias("n_users"),
