@@ -8,7 +8,7 @@ the distributed radix selection on whole microseconds, so the state holding
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_DAY, elapsed_days, elapsed_micros, month_start, weekday_monday0
@@ -118,42 +118,55 @@ def delivery_order_grain(abt: DataFrame) -> DataFrame:
     )
 
 
-def default_base_state(orders: DataFrame) -> Column:
-    """The state with most orders (ties: smallest name), as a scalar subquery."""
-    counts = orders.groupBy("customer_state").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.col("n").desc(), "customer_state").limit(1).select("customer_state").scalar()
-
-
-def _delivery_stats(orders: DataFrame, keys: list[str]) -> DataFrame:
-    means = orders.groupBy(*keys).agg(
+def _delivery_means(orders: DataFrame, keys: list[str]) -> DataFrame:
+    return orders.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_orders"), F.avg("days_total_fulfillment").alias("mean_days")
     )
+
+
+def _with_medians(means: DataFrame, orders: DataFrame, keys: list[str]) -> DataFrame:
     med = median_of(orders, keys, "micros", "_med").withColumn("median_days", F.col("_med") / F.lit(float(MICROS_PER_DAY)))
     return means.join(med.drop("_med"), keys, "left")
 
 
+def _base_state(means: DataFrame, base_state: str | None) -> Column:
+    """The given base state, or the one with most orders (ties: smallest name),
+    read off the small per-state means table as a scalar subquery."""
+    if base_state:
+        return F.lit(base_state)
+    per_state = means.groupBy("customer_state").agg(F.sum("n_orders").alias("n"))
+    return per_state.orderBy(F.col("n").desc(), "customer_state").limit(1).select("customer_state").scalar()
+
+
 def state_delivery_gap(abt: DataFrame, base_state: str | None = None) -> DataFrame:
-    """Per state: orders, mean and median delivery days, gap to the base state."""
+    """Per state: orders, mean and median delivery days, gap to the base state.
+
+    The base state and its mean come from the aggregated per-state table (an
+    aggregate, not a filter), so no second pass over the orders is planned.
+    """
     orders = delivery_order_grain(abt)
-    base = F.lit(base_state) if base_state else default_base_state(orders)
-    stats = _delivery_stats(orders, ["customer_state"])
-    base_mean = stats.filter(F.col("customer_state") == base).select("mean_days").scalar()
-    return stats.select(
+    means = _delivery_means(orders, ["customer_state"])
+    base = _base_state(means, base_state)
+    base_mean = means.agg(F.max(F.when(F.col("customer_state") == base, F.col("mean_days")))).scalar()
+    return _with_medians(means, orders, ["customer_state"]).select(
         "customer_state", "n_orders", "mean_days", "median_days", (F.col("mean_days") - base_mean).alias("gap_days")
     )
 
 
 def state_delivery_gap_by_month(abt: DataFrame, base_state: str | None = None) -> DataFrame:
-    """The same per (purchase month, state), against the base state's same-month mean."""
+    """The same per (purchase month, state), against the base state's same-month mean.
+
+    The base state's monthly mean is spread over its month by a window on the
+    aggregated (month, state) table.
+    """
     orders = delivery_order_grain(abt)
-    base = F.lit(base_state) if base_state else default_base_state(orders)
-    stats = _delivery_stats(orders, ["purchase_month", "customer_state"])
-    base_means = stats.filter(F.col("customer_state") == base).select(
-        "purchase_month", F.col("mean_days").alias("_base")
-    )
-    return stats.join(base_means, "purchase_month", "left").select(
+    keys = ["purchase_month", "customer_state"]
+    means = _delivery_means(orders, keys)
+    base = _base_state(means, base_state)
+    month_base = F.max(F.when(F.col("customer_state") == base, F.col("mean_days"))).over(Window.partitionBy("purchase_month"))
+    return _with_medians(means, orders, keys).select(
         "purchase_month", "customer_state", "n_orders", "mean_days", "median_days",
-        (F.col("mean_days") - F.col("_base")).alias("gap_days"),
+        (F.col("mean_days") - month_base).alias("gap_days"),
     )
 
 
