@@ -29,6 +29,7 @@ from bazaarlens.session import checkpoint_root
 CHUNK_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1 << 21
 ROW_BITS = 20
+COMPRESSION_LEVEL = 5
 CHUNK_SCHEMA = "chunk long, n_bytes long, rows binary"
 
 
@@ -46,7 +47,7 @@ def to_chunks(df: DataFrame, text: str = "text", chunk_bytes: int = CHUNK_BYTES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << ROW_BITS
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", COMPRESSION_LEVEL))
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             group = np.cumsum(sizes) // chunk_bytes

@@ -129,7 +129,7 @@ def find_repeats(
                     [
                         batch.column("chunk").slice(i, 1),
                         pa.array([int(found.sum())], pa.int64()),
-                        pa.array([np.packbits(found).tobytes()], pa.binary()),
+                        pa.array([np.array(spans(found), np.int64).tobytes()], pa.binary()),
                     ],
                     names=["chunk", "n", "marks"],
                 )
@@ -149,7 +149,11 @@ def find_repeats(
 
 
 def unpack_marks(marks: bytes, n: int, length: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(marks, np.uint8), count=max(0, n - length + 1)).astype(bool)
+    """Candidate positions from the runs that hold them."""
+    found = np.zeros(max(0, n - length + 1), bool)
+    for lo, hi in np.frombuffer(marks, np.int64).reshape(-1, 2).tolist():
+        found[lo:hi] = True
+    return found
 
 
 def repeated_symbols(symbols: np.ndarray, length: int, marks: bytes, counts: list[bytes] | None) -> np.ndarray:
