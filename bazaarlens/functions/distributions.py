@@ -14,94 +14,57 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def reg_incomplete_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularised incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(20)
+PANELS = 64
+# exp(-REACH**2) is far below double precision.
+REACH = 8.0
+
+
+def _log_integral(log_density, low: float, high: float) -> float:
+    """Log of the integral of ``exp(log_density)``, by Gauss-Legendre panels."""
+    edges = np.linspace(low, high, PANELS + 1)
+    half = np.diff(edges)[:, None] / 2
+    logs = log_density(edges[:-1, None] + half * (1 + NODES))
+    top = float(logs.max())
+    return top + math.log(float((np.exp(logs - top) * WEIGHTS * half).sum()))
 
 
-def reg_upper_gamma(s: float, x: float) -> float:
-    """Q(s, x) = Gamma(s, x) / Gamma(s), the regularised upper incomplete gamma."""
-    if x <= 0.0:
+def t_two_sided(t: float, df: float) -> float | None:
+    """P(|T| > |t|) for Student's t with ``df`` degrees of freedom.
+
+    With T = sqrt(df) tan(angle), the density of the angle is proportional to
+    cos(angle) ** (df - 1); its tail is integrated numerically.
+    """
+    if t is None or df is None or not df > 0:
+        return None
+    if math.isnan(t) or math.isinf(t):
+        return math.nan if math.isnan(t) else 0.0
+    if t == 0:
         return 1.0
-    ln_front = -x + s * math.log(x) - math.lgamma(s)
-    if x < s + 1.0:
-        term = total = 1.0 / s
-        ap = s
-        for _ in range(100_000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(ln_front))
-    b = x + 1.0 - s
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100_000):
-        an = -i * (i - s)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(ln_front) * h
-
-
-def t_two_sided(t: float, df: float) -> float:
-    """P(|T| > |t|) for Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or not np.isfinite(t) or not df > 0:
-        return float("nan") if t is not None and np.isnan(t) else (0.0 if t is not None and np.isinf(t) else None)
-    return reg_incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
-
-
-def chi2_upper(x: float, dof: float) -> float:
-    """P(X > x) for a chi-square variable with ``dof`` degrees of freedom."""
+    start = math.atan(abs(t) / math.sqrt(df))
+    width = math.pi / 2 - start
+    if df > 1:
+        width = min(width, math.sqrt(2) * REACH / math.sqrt(df - 1), REACH**2 / ((df - 1) * math.tan(start)))
+    scale = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - 0.5 * math.log(math.pi)
+    tail = _log_integral(lambda angle: (df - 1) * np.log(np.cos(angle)), start, start + width)
+    return min(1.0, 2 * math.exp(scale + tail))
+
+
+def chi2_upper(x: float, dof: float) -> float | None:
+    """P(X > x) for a chi-square variable with ``dof`` degrees of freedom.
+
+    The density of sqrt(X / 2) has one peak and falls at least as fast as a normal
+    density on both sides, so a short interval holds all of the tail that counts.
+    """
     if x is None or dof is None or not dof > 0:
         return None
-    return reg_upper_gamma(dof / 2.0, x / 2.0)
+    if x <= 0:
+        return 1.0
+    start, peak = math.sqrt(x / 2), math.sqrt(max(0.0, (dof - 1) / 2))
+    if start < peak - REACH:
+        return 1.0
+    tail = _log_integral(lambda v: (dof - 1) * np.log(v) - v * v, start, max(start, peak) + REACH)
+    return min(1.0, 2 * math.exp(tail - math.lgamma(dof / 2)))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -91,5 +91,5 @@ def pair_lift(lines: DataFrame) -> DataFrame:
         F.col("n_b").cast("bigint").alias("n_b"),
         (F.col("n") / n_orders).alias("support"),
         (F.col("n") / F.col("n_a")).alias("confidence"),
-        (F.col("n") * n_orders / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+        (F.col("n").cast("double") * n_orders / F.col("n_a") / F.col("n_b")).alias("lift"),
     )

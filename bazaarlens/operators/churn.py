@@ -92,7 +92,7 @@ def churn_folds(dataset: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame
 
 def _training_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> int:
     n = df.count()
-    return max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
+    return max(1, -(-n // rows_per_partition))
 
 
 def model_pipeline() -> MLPipeline:

@@ -1,11 +1,9 @@
-"""Per-person purchase state maintained by merging one month at a time.
+"""Per-person purchase totals kept up to date month by month.
 
-Each merge folds one month's per-person aggregates into the state with a full
-outer join on ``customer_unique_id`` (update known persons, insert new ones)
-and commits the new state version together with the list of merged months.
-A month already on that list is skipped, so merging it again is a no-op. An
-order belongs to exactly one purchase month, so frequencies and amounts add up
-across months without double counting.
+The state holds one row per person and purchase month, in one partition per month.
+A merge replaces the partitions of the months it is given (the partitions there are the
+record of merged months), so merging a month again changes nothing, and an order that arrives late is counted once its month is merged
+again. Totals are taken when the state is read.
 """
 
 from __future__ import annotations
@@ -14,84 +12,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import MONEY
-from ..sources.store import StageStore
 
 STATE_SCHEMA = (
-    "customer_unique_id string, first_month date, last_purchase_dt timestamp_ntz, "
-    "frequency bigint, monetary decimal(18,2), n_months bigint"
+    "customer_unique_id string, last_purchase_dt timestamp_ntz, frequency bigint, monetary decimal(18,2), purchase_month date"
 )
 
 
-def month_summary(month_rows: DataFrame) -> DataFrame:
-    """Per person within one month: its first/last purchase, orders, value."""
+def month_rows(abt: DataFrame) -> DataFrame:
+    """Per person and purchase month: last purchase, orders and value."""
     per_order = (
-        month_rows.filter(F.col("customer_unique_id").isNotNull())
+        abt.filter(F.col("customer_unique_id").isNotNull() & F.col("purchase_month").isNotNull())
         .groupBy("customer_unique_id", "order_id")
         .agg(
-            F.min("purchase_month").alias("m"),
+            F.min("purchase_month").alias("purchase_month"),
             F.max("purchase_dt").alias("t"),
             F.sum_distinct(F.round("payment_value", 2).cast(MONEY)).alias("v"),
         )
     )
-    return per_order.groupBy("customer_unique_id").agg(
-        F.min("m").alias("first_month"),
+    return per_order.groupBy("customer_unique_id", "purchase_month").agg(
         F.max("t").alias("last_purchase_dt"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("v"), F.lit(0)).cast(MONEY).alias("monetary"),
-        F.lit(1).cast("bigint").alias("n_months"),
     )
 
 
-def merge_month(state: DataFrame, month_rows: DataFrame) -> DataFrame:
-    """Upsert one month into the state."""
-    s = state.alias("s")
-    m = month_summary(month_rows).alias("m")
-    joined = s.join(m, F.col("s.customer_unique_id") == F.col("m.customer_unique_id"), "full_outer")
+def merge_months(abt: DataFrame, path: str) -> DataFrame:
+    """Replace the months of ``abt`` in the state at ``path``; return the totals per person.
 
-    def pick(fn, col):
-        return F.coalesce(fn(F.col(f"s.{col}"), F.col(f"m.{col}")), F.col(f"s.{col}"), F.col(f"m.{col}"))
-
-    return joined.select(
-        F.coalesce(F.col("s.customer_unique_id"), F.col("m.customer_unique_id")).alias("customer_unique_id"),
-        pick(F.least, "first_month").alias("first_month"),
-        pick(F.greatest, "last_purchase_dt").alias("last_purchase_dt"),
-        (F.coalesce(F.col("s.frequency"), F.lit(0)) + F.coalesce(F.col("m.frequency"), F.lit(0))).cast("bigint").alias("frequency"),
-        (F.coalesce(F.col("s.monetary"), F.lit(0)) + F.coalesce(F.col("m.monetary"), F.lit(0))).cast(MONEY).alias("monetary"),
-        (F.coalesce(F.col("s.n_months"), F.lit(0)) + F.coalesce(F.col("m.n_months"), F.lit(0))).cast("bigint").alias("n_months"),
-    )
-
-
-def merge_all_months(abt: DataFrame, store: StageStore, name: str = "person_state") -> DataFrame:
-    """Merge every month of the base table, oldest first, skipping merged months.
-
-    After each month the new state and the list of merged months are committed
-    together as one store version, so a stop between months loses nothing and
-    a rerun continues with the first month not yet merged.
+    Months that ``abt`` does not hold stay in the state as they are but do not
+    count in the totals returned.
     """
-    spark = abt.sparkSession
-    months = [
-        r["purchase_month"]
-        for r in abt.select("purchase_month").distinct().orderBy("purchase_month").collect()
-        if r["purchase_month"] is not None
-    ]
-    current = store.read_group(name, ["state", "months"])
-    if current is None:
-        state, done = spark.createDataFrame([], STATE_SCHEMA), set()
-    else:
-        state, done = current["state"], {r["purchase_month"] for r in current["months"].collect()}
-    for month in months:
-        if month in done:
-            continue
-        done.add(month)
-        merged = store.write_group(
-            name,
-            {
-                "state": merge_month(state, abt.filter(F.col("purchase_month") == F.lit(month))),
-                "months": spark.createDataFrame([(m,) for m in sorted(done)], "purchase_month date"),
-            },
-        )
-        state = merged["state"]
-    return state.select(
-        "customer_unique_id", "first_month", "last_purchase_dt", "frequency",
-        F.col("monetary").cast("double").alias("monetary"), "n_months",
+    columns = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
+    rows = month_rows(abt).select(columns).hint("rebalance", "purchase_month")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("purchase_month").parquet(path)
+    state = abt.sparkSession.read.schema(STATE_SCHEMA).parquet(path)
+    return person_totals(state.join(abt.select("purchase_month").distinct(), "purchase_month", "left_semi"))
+
+
+def person_totals(state: DataFrame) -> DataFrame:
+    return state.groupBy("customer_unique_id").agg(
+        F.min("purchase_month").alias("first_month"),
+        F.max("last_purchase_dt").alias("last_purchase_dt"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").cast("double").alias("monetary"),
+        F.count(F.lit(1)).alias("n_months"),
     )

@@ -179,5 +179,5 @@ def rank_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
     return contrib.select(
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / F.col("n_pos").cast("double") / F.col("n_neg")).alias("auc"),
     )

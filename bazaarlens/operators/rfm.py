@@ -215,7 +215,7 @@ def feature_vectors(scaled: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled)
 
 
-def fit_kmeans(vectors: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 50, parallel: int = 4):
+def fit_kmeans(vectors: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 300, parallel: int = 4):
     """Best of ``n_init`` k-means runs (lowest training cost; ties to the lower
     seed), seeds seed, seed+1, ... The runs are independent distributed fits
     over the same persisted vectors and are submitted ``parallel`` at a time."""
@@ -229,7 +229,7 @@ def fit_kmeans(vectors: DataFrame, k: int, n_init: int = 10, seed: int = 42, max
     return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
-def kmeans_segments(rfm: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42, max_iter: int = 50):
+def kmeans_segments(rfm: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42, max_iter: int = 300):
     """Persons clustered by k-means on the scaled features, clusters named by rule.
 
     Returns (segment table, fitted model, scaled vectors). The vectors are

@@ -27,7 +27,7 @@ def k_sweep(
     seed: int = 42,
     budget_sec: float = 60.0,
     sample_size: int = SAMPLE_SIZE,
-    max_iter: int = 50,
+    max_iter: int = 300,
     parallel: int = 4,
 ) -> DataFrame:
     """One row per finished k: inertia (sum of squared distances) and silhouette."""

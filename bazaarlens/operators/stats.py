@@ -156,7 +156,7 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     stat = (
         cells.join(rows, a)
         .join(cols, b)
-        .agg(F.sum(F.col("o") * F.col("o") * n_total / (F.col("r") * F.col("c"))).alias("s"))
+        .agg(F.sum(F.col("o").cast("double") * F.col("o") / F.col("r") / F.col("c") * n_total).alias("s"))
     )
     dof = ((n_types - 1) * (n_states - 1)).cast("bigint")
     out = stat.select(

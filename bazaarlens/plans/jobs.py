@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import abt as abt_ops
 from ..operators import basket, cleaning
+from ..sources.store import lasting_dir
 from .stages import Pipeline
 
 
@@ -536,7 +537,7 @@ def approx_top_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ streams
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{Pipeline(spark, data_dir).store.root}/streams/{name}"
+    return lasting_dir(spark, data_dir, f"streams/{name}")
 
 
 def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,11 +617,11 @@ def stream_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_rfm_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the base table into per-person state one purchase month at a time."""
+    """Merge the base table into stored rows per person and purchase month, and total them per person."""
     from ..operators import incremental
 
     p = Pipeline(spark, data_dir)
-    return incremental.merge_all_months(p.abt(), p.store, "person_state")
+    return incremental.merge_months(p.abt(), lasting_dir(spark, data_dir, "person_months"))
 
 
 def basket_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,7 +211,7 @@ class Pipeline:
         ("abt", "abt", ["abt"]),
         ("cohort", "cohort", ["cohort"]),
         ("basket", "basket", ["basket"]),
-        ("rfm_segments", "rfm_segments", ["rfm_segments"]),
+        ("rfm_segments", "k_sweep", ["rfm_segments"]),
         ("churn", "churn_metrics", []),
         ("dashboard", "rfm_radar", ["kpi"]),
     ]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import TABLES
-from .tables import read_csv_table, read_table
+from .tables import read_csv_table, read_table, table_path
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str, source_format: str = "parquet") -> DataFrame:
     """Write every table under its declared schema, replacing earlier output.
 
+    The output folder has the layout that the jobs read (``<table>.parquet``).
+
     ``source_format`` is ``parquet`` (``<table>.parquet``) or ``csv``
     (``<table>.csv``, a file or a folder of CSV files with a header line).
 
@@ -24,12 +26,12 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str, source_format: str
             df = read_csv_table(spark, f"{data_dir.rstrip('/')}/{name}.csv", name)
         else:
             df = read_table(spark, data_dir, name)
-        target = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        stored = spark.read.parquet(target)
+        target = table_path(out_dir, name)
+        seen = Observation()
         first = df.columns[0]
-        counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(first).isNull()).alias("z")).collect()[0]
-        n_written = stored.count()
+        df.observe(seen, F.count(F.lit(1)).alias("n"), F.count_if(F.col(first).isNull()).alias("z")).write.mode("overwrite").parquet(target)
+        counts = seen.get
+        n_written = spark.read.parquet(target).count()
         if n_written != counts["n"]:
             raise RuntimeError(f"{name}: read {counts['n']} rows but wrote {n_written}")
         rows.append((name, int(counts["n"]), int(counts["z"])))

@@ -14,19 +14,23 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import uuid
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import work_dir
 from .schemas import TABLES
 from .tables import table_path
 
-MARKER_SCHEMA = "name string, path string, n_rows bigint, written_at timestamp_ntz, token string"
+MARKER_SCHEMA = "name string, path string, n_rows bigint, written_at timestamp_ntz, token string, columns string"
+# Raise when stored stream or merge state can no longer be read by this code.
+STATE_VERSION = 1
 
 
 @lru_cache(maxsize=1)
@@ -42,18 +46,31 @@ def code_fingerprint() -> str:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> str:
-    """Hash of the library version, the data folder and the files its tables consist of."""
-    h = hashlib.sha1(code_fingerprint().encode())
-    h.update(data_dir.rstrip("/").encode())
+    """Hash of the library version, the data folder and the files its tables consist of.
+
+    Path, size and modification time of every file count, so a file replaced in
+    place changes it. The listing is summed up by tasks; one row per table returns.
+    """
+    listings = []
     for name in tables or TABLES:
         try:
-            files = sorted(spark.read.parquet(table_path(data_dir, name)).inputFiles())
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
         except AnalysisException:
-            files = ["<missing>"]
-        h.update(name.encode())
-        for f in files:
-            h.update(f.encode())
-    return h.hexdigest()[:16]
+            continue
+        one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        listings.append(files.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("n"), F.sum(one).alias("files")))
+    found = sorted(tuple(map(str, r)) for r in reduce(DataFrame.union, listings).collect()) if listings else []
+    return hashlib.sha1(repr((code_fingerprint(), data_dir.rstrip("/"), found)).encode()).hexdigest()[:16]
+
+
+def lasting_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder for state that outlives the input files: stream checkpoints, merged months.
+
+    It depends on the data folder alone, so work goes on where it stopped when
+    files arrive or are replaced.
+    """
+    key = hashlib.sha1(f"{STATE_VERSION}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    return work_dir(spark, "state", key, name)
 
 
 class StageStore:
@@ -90,15 +107,19 @@ class StageStore:
         m = self.marker(name)
         if m is None:
             return None
-        return self.spark.read.parquet(m["path"])
+        return self._open(m["path"], T.StructType.fromJson(json.loads(m["columns"])))
+
+    def _open(self, path: str, schema: T.StructType) -> DataFrame:
+        # The schema is kept with the marker: an empty partitioned output has no file to read it from.
+        return self.spark.read.schema(schema).parquet(path)
 
     @staticmethod
     def _token() -> str:
         return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
-    def _commit(self, name: str, path: str, n_rows: int, token: str) -> None:
+    def _commit(self, name: str, path: str, n_rows: int, token: str, columns: str) -> None:
         marker = self.spark.createDataFrame(
-            [(name, path, n_rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), token)],
+            [(name, path, n_rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), token, columns)],
             MARKER_SCHEMA,
         )
         marker.coalesce(1).write.mode("append").parquet(self._marker_dir(name))
@@ -118,28 +139,10 @@ class StageStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        stored = self.spark.read.parquet(path)
-        self._commit(name, path, stored.count(), token)
+        stored = self._open(path, df.schema)
+        self._commit(name, path, stored.count(), token, df.schema.json())
         return stored
 
-    def write_group(self, name: str, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several frames as one version, committed by a single marker
-        (whose row count is left unknown, -1)."""
-        token = self._token()
-        path = f"{self.root}/{name}/v-{token}"
-        stored = {}
-        for part, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{path}/{part}")
-            stored[part] = self.spark.read.parquet(f"{path}/{part}")
-        self._commit(name, path, -1, token)
-        return stored
-
-    def read_group(self, name: str, parts: list[str]) -> dict[str, DataFrame] | None:
-        m = self.marker(name)
-        if m is None:
-            return None
-        return {part: self.spark.read.parquet(f"{m['path']}/{part}") for part in parts}
-
     def get_or_build(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Read the finished output, or build and commit it."""
         stored = self.read(name)

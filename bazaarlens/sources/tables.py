@@ -84,6 +84,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = Tru
         .option("mode", "FAILFAST")
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     cols = []

@@ -27,6 +27,6 @@ def test_ingest_keeps_every_row(spark, tmp_path):
     src = sample_dir("odd")
     report = {r["table_name"]: r["n_rows"] for r in ingest(spark, src, str(tmp_path / "typed")).collect()}
     for name in TABLES:
-        stored = spark.read.parquet(str(tmp_path / "typed" / name))
+        stored = spark.read.parquet(str(tmp_path / "typed" / f"{name}.parquet"))
         assert report[name] == stored.count() == read_table(spark, src, name).count()
         assert rows(stored) == rows(read_table(spark, src, name))
