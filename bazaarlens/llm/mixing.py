@@ -97,5 +97,7 @@ def mix_sources(
     last = F.floor("__passes")
     count = (last + (place(last) < F.col("__passes") - last).cast("long")).cast("int")
     out = joined.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), count - 1)))
-    block = (F.col("mix_epoch") + place(F.lit("order"), F.col("mix_epoch"))) / F.greatest(F.col("__passes"), F.lit(1.0))
-    return out.withColumn("mix_order", F.least(block, F.lit(1.0))).select(*names, "mix_epoch", "mix_weight", "mix_order")
+    # Each pass takes its share of the order, a partial last one less than the others.
+    share = F.least(F.lit(1.0), F.col("__passes") - F.col("mix_epoch"))
+    block = (F.col("mix_epoch") + share * place(F.lit("order"), F.col("mix_epoch"))) / F.col("__passes")
+    return out.withColumn("mix_order", block).select(*names, "mix_epoch", "mix_weight", "mix_order")

@@ -10,6 +10,7 @@ Nothing is shuffled; a pool holds a bounded number of tokens.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 from collections.abc import Iterator
@@ -123,6 +124,8 @@ class WordTokens(dict):
             self.clear()
             self.pieces.clear()
             self.ids, self.ends = self.ids[:0], self.ends[:1]
+        # Millions of small lists are made here, none of them in a cycle.
+        gc.disable()
         words = []
         for text in texts:
             for space in "\t\n\x0b\x0c\r":
@@ -135,6 +138,7 @@ class WordTokens(dict):
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in new])])
             self.fresh = []
+        gc.enable()
         every = np.concatenate(words)
         lengths = self.ends[every + 1] - self.ends[every]
         until = np.cumsum(lengths)
