@@ -165,9 +165,9 @@ def count_keys(
     as the corpus grows.
     """
     bits = max(0, int(np.ceil(np.log2(max(1, expected_keys / KEYS_PER_BUCKET)))))
-    key_bits = max(key_bits, bits + 8)
+    key_bits = min(64, max(key_bits, bits + 8))
     width = (key_bits - bits + 7) // 8
-    drop = np.uint64(64 - bits - 8 * width) if 64 - bits - 8 * width > 0 else np.uint64(0)
+    drop = np.uint64(64 - key_bits)
     extras = chunks.columns[3:]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from bazaarlens.llm.samples import labelled_sample
 DIMENSIONS = 4096
 ROWS = 512
 CENTROIDS = 4
+FULL_TRIGRAMS = 200
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
@@ -117,17 +118,20 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
             for lo in range(0, batch.num_rows, ROWS):
                 part = batch.slice(lo, ROWS)
                 texts = part.column(text).to_pylist()
-                near = unit(trigram_counts(texts) * model.weights) @ model.centroids.T
+                counts = trigram_counts(texts)
+                near = unit(counts * model.weights) @ model.centroids.T
                 best = near.argmax(1)
                 own = model.owner[best]
                 score = np.clip(near[np.arange(len(texts)), best], 0, 1).astype(np.float64)
+                # A short text is far from any centroid only because it holds few trigrams.
+                least = model.least[own] * np.minimum(1, np.sqrt((counts > 0).sum(1) / FULL_TRIGRAMS))
                 named = np.array([t is not None and LETTER.search(t) is not None for t in texts])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in kept]
                     + [
                         pa.array([model.languages[i] if ok else UNKNOWN for i, ok in zip(own.tolist(), named.tolist())], pa.string()),
                         pa.array(np.where(named, score, 0.0)),
-                        pa.array(~named | (score < model.least[own])),
+                        pa.array(~named | (score < least)),
                     ],
                     names=schema.names,
                 )
