@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import TABLES
@@ -27,12 +27,11 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str, source_format: str
         else:
             df = read_table(spark, data_dir, name)
         target = table_path(out_dir, name)
-        seen = Observation()
-        first = df.columns[0]
-        df.observe(seen, F.count(F.lit(1)).alias("n"), F.count_if(F.col(first).isNull()).alias("z")).write.mode("overwrite").parquet(target)
-        counts = seen.get
-        n_written = spark.read.parquet(target).count()
-        if n_written != counts["n"]:
-            raise RuntimeError(f"{name}: read {counts['n']} rows but wrote {n_written}")
+        df.write.mode("overwrite").parquet(target)
+        n_read = df.count()
+        stored = spark.read.parquet(target)
+        counts = stored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(df.columns[0]).isNull()).alias("z")).first()
+        if counts["n"] != n_read:
+            raise RuntimeError(f"{name}: read {n_read} rows but wrote {counts['n']}")
         rows.append((name, int(counts["n"]), int(counts["z"])))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_null_first bigint")
