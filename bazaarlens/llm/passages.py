@@ -1,11 +1,10 @@
 """Removal of passages that the corpus holds more than once, word for word.
 
-Fixed-block anchors: every text is cut into non-overlapping reference blocks of
-half a window, and every rolling window of that size in the corpus probes them.
-A repeated passage always holds one whole reference block, so only around blocks
-that some other place matches can there be anything to remove. Such a hit is
-extended in both directions for as long as the rolling windows go on matching;
-the exact count of the full windows in these stretches settles what is repeated.
+Fixed-block anchors: non-overlapping blocks of half a window are the index, and
+every rolling window of that size in the corpus probes it. Any copy of a repeated
+window holds one whole block, so each of its other copies has a hit. Hits are
+extended by all full windows around them; the exact count of these windows
+settles where the repeat begins and ends.
 """
 
 from __future__ import annotations
@@ -39,18 +38,19 @@ def remove_repeated_passages(df: DataFrame, window: int = 35, text: str = "text"
     def symbols(rows: pa.Table):
         return word_symbols(texts_of(rows, text), known)
 
-    def probes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return window_hashes(words, block)[whole_windows(starts, block)]
+    def probes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.flatnonzero(whole_windows(starts, block))
+        return window_hashes(words, block)[places], places % block == 0
 
-    def extend(words: np.ndarray, starts: np.ndarray, _, repeated: np.ndarray) -> np.ndarray:
+    def extend(words: np.ndarray, starts: np.ndarray, hits: np.ndarray) -> np.ndarray:
         if len(words) < window:
             return np.zeros(0, bool)
         hit = np.zeros(len(words) - block + 1, bool)
-        hit[np.flatnonzero(whole_windows(starts, block))[repeated]] = True
+        hit[np.flatnonzero(whole_windows(starts, block))[hits]] = True
         seen = np.concatenate([[0], np.cumsum(hit)])
-        # A full window holds window - block + 1 rolling windows; one of them is a reference block.
+        # A full window holds window - block + 1 rolling ones, at least one of them at a block's place.
         inner = window - block + 1
-        return (seen[inner:] - seen[:-inner] == inner) & whole_windows(starts, window)
+        return (seen[inner:] > seen[:-inner]) & whole_windows(starts, window)
 
     def remove(rows: pa.Table, marks: bytes, counts: list[bytes]) -> dict:
         texts = texts_of(rows, text)

@@ -98,33 +98,43 @@ def candidate_hashes(symbols: np.ndarray, candidates: np.ndarray, length: int) -
     return window_hashes(np.concatenate(pieces), length)[whole_windows(starts, length)]
 
 
+def tally_indexed(probes: np.ndarray, indexed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct probes in order, and how often each is an indexed one, up to 255."""
+    keys, _ = tally(probes)
+    own, n = tally(probes[indexed])
+    counts = np.zeros(len(keys), np.uint8)
+    counts[np.searchsorted(keys, own)] = n
+    return keys, counts
+
+
 def find_repeats(
     chunks: DataFrame,
     symbols_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
-    probes_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    candidates_of: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    probes_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    candidates_of: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
     length: int,
     expected_probes: int,
 ) -> DataFrame:
     """Add to each chunk what :func:`repeated_symbols` needs to mark its repeats.
 
-    ``probes_of(symbols, starts)`` returns short hashes to look up in the corpus.
-    ``candidates_of(symbols, starts, probes, repeated)`` says, given which of
-    these occur more than once, where a repeated window may start; it must never
-    miss one. The exact count then covers the candidate windows alone.
+    ``probes_of(symbols, starts)`` returns short hashes to look up in the corpus,
+    and which of them the corpus index holds. ``candidates_of(symbols, starts,
+    hits)`` says, given which probes equal an indexed one at another place, where
+    a repeated window may start; it must never miss one. The exact count then
+    covers the candidate windows alone.
     """
 
     def probe(rows: pa.Table):
-        return tally(probes_of(*symbols_of(rows)))
+        return tally_indexed(*probes_of(*symbols_of(rows)))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 symbols, starts = symbols_of(open_rows(batch.column("rows")[i].as_buffer()))
-                probes = probes_of(symbols, starts)
+                probes, indexed = probes_of(symbols, starts)
                 counts = joined_counts(batch.column("counts")[i].as_py())
-                repeated = counts[np.searchsorted(tally(probes)[0], probes)] > 1
-                found = candidates_of(symbols, starts, probes, repeated)
+                hits = counts[np.searchsorted(tally(probes)[0], probes)] > indexed
+                found = candidates_of(symbols, starts, hits)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("chunk").slice(i, 1),

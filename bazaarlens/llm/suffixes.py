@@ -51,11 +51,11 @@ def remove_repeated_bytes(df: DataFrame, length: int = 400, text: str = "text")
         hashes = window_hashes(data, SAMPLED_PREFIX)
         return np.flatnonzero((hashes % np.uint64(SAMPLE_EVERY) == 0) & whole_windows(starts, SAMPLED_PREFIX)), hashes
 
-    def probes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def probes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places, hashes = sampled(data, starts)
-        return hashes[places] // np.uint64(SAMPLE_EVERY) * np.uint64(0x9E3779B97F4A7C15)
+        return hashes[places] // np.uint64(SAMPLE_EVERY) * np.uint64(0x9E3779B97F4A7C15), np.ones(len(places), bool)
 
-    def induce(data: np.ndarray, starts: np.ndarray, _, repeated: np.ndarray) -> np.ndarray:
+    def induce(data: np.ndarray, starts: np.ndarray, repeated: np.ndarray) -> np.ndarray:
         if len(data) < length:
             return np.zeros(0, bool)
         alone = np.zeros(len(data) - SAMPLED_PREFIX + 1, np.int32)
