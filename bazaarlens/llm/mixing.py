@@ -75,7 +75,9 @@ def mix_sources(
     ``mix_weight`` (the source's target weight) and ``mix_order`` (a random place
     in the mix, 0 to 1; sort by it to read the mix in order). They replace input
     columns of the same names. Rows without a source form a source of their own;
-    a source without any words is passed once. Repeated rows move together.
+    a source without any words is passed once. Places are drawn from all columns
+    (but maps), so equal texts spread like others; only rows equal in every column
+    move together.
     """
     if (max_epochs is None) == (target_entropy is None):
         raise ValueError("give either max_epochs or target_entropy")
@@ -91,8 +93,8 @@ def mix_sources(
     plan = df.sparkSession.createDataFrame(table, f"__source {kind}, __passes double, mix_weight double")
     rows = df.drop("mix_epoch", "mix_weight", "mix_order")
     names = [c for c in rows.columns]
-    joined = rows.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("__source")))
-    key = [F.coalesce(F.xxhash64(text), F.lit(0)), F.lit(seed)]
+    joined = rows.join(plan, F.col(source).eqNullSafe(F.col("__source")))
+    key = [F.lit(seed), *(F.col(f.name) for f in rows.schema if "map<" not in f.dataType.simpleString())]
     place = lambda *extra: F.pmod(F.xxhash64(*key, *extra), F.lit(SLOTS)) / SLOTS
     last = F.floor("__passes")
     count = (last + (place(last) < F.col("__passes") - last).cast("long")).cast("int")

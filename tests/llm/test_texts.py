@@ -70,6 +70,14 @@ def test_mix_meets_the_limit_and_keeps_all(spark):
     assert mix_sources(df.limit(0)).count() == 0
 
 
+def test_mix_spreads_equal_texts(spark):
+    rows = [(i, "same text", "big" if i < 3000 else "small") for i in range(4000)]
+    out = mix_sources(spark.createDataFrame(rows, "id long, text string, source string"), max_epochs=1.5).collect()
+    small = [r for r in out if r["source"] == "small"]
+    assert len(small) == pytest.approx(1500, rel=0.1) and len(out) == 3000 + len(small)
+    assert len({r["mix_order"] for r in small}) > 1400
+
+
 def test_languages_held_out(spark):
     pick = random.Random(2)
     rows = [(lang, prose(pick, lang, pick.randint(3, 200))) for lang in SYLLABLES for _ in range(80)]
