@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 STEPS = 60
 SLOTS = 1 << 20
+BROADCAST_SOURCES = 100_000
 
 
 def tempered(tokens: dict, exponent: float) -> dict:
@@ -93,6 +94,8 @@ def mix_sources(
     plan = df.sparkSession.createDataFrame(table, f"__source {kind}, __passes double, mix_weight double")
     rows = df.drop("mix_epoch", "mix_weight", "mix_order")
     names = [c for c in rows.columns]
+    if len(table) <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     joined = rows.join(plan, F.col(source).eqNullSafe(F.col("__source")))
     key = [F.lit(seed), *(F.col(f.name) for f in rows.schema if "map<" not in f.dataType.simpleString())]
     place = lambda *extra: F.pmod(F.xxhash64(*key, *extra), F.lit(SLOTS)) / SLOTS
