@@ -93,3 +93,31 @@ def pair_lift(lines: DataFrame) -> DataFrame:
         (F.col("n") / F.col("n_a")).alias("confidence"),
         (F.col("n").cast("double") * n_orders / F.col("n_a") / F.col("n_b")).alias("lift"),
     )
+
+
+def cross_sell(lines: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` products of other categories most often in the same order.
+
+    Pairs are made inside an order, once per order and unordered pair, and mirrored
+    after counting. The rank filter keeps ``k`` rows per product and task before the
+    exchange, so a product with very many partners doesn't fill one task.
+    """
+    item = F.struct("product_id", F.col("product_category_name").alias("category"))
+    orders = (
+        lines.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & F.col("product_category_name").isNotNull())
+        .groupBy("order_id")
+        .agg(F.collect_set(item).alias("items"))
+        .filter(F.size("items") >= 2)
+    )
+
+    def partners(x):
+        others = F.filter("items", lambda y: (y["product_id"] > x["product_id"]) & (y["category"] != x["category"]))
+        return F.transform(others, lambda y: F.struct(x["product_id"].alias("a"), y["product_id"].alias("b")))
+
+    pairs = orders.select(F.inline(F.array_distinct(F.flatten(F.transform("items", partners)))))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_orders"))
+    side = lambda one, other: F.struct(F.col(one).alias("product_id"), F.col(other).alias("partner_id"))
+    both = counted.select("n_orders", F.inline(F.array(side("a", "b"), side("b", "a"))))
+    best = Window.partitionBy("product_id").orderBy(F.col("n_orders").desc(), "partner_id")
+    ranked = both.withColumn("partner_rank", F.row_number().over(best)).filter(F.col("partner_rank") <= k)
+    return ranked.select("product_id", "partner_rank", "partner_id", "n_orders")

@@ -124,12 +124,12 @@ def train(train_rows: DataFrame):
     return model
 
 
-def score(model, rows: DataFrame) -> DataFrame:
-    """Predicted probability of churn for each person."""
+def score(model, rows: DataFrame, keep: tuple[str, ...] | list[str] = ("is_churn",)) -> DataFrame:
+    """Predicted probability of churn for each person, with the columns to ``keep``."""
     scored = model.transform(_prepare(rows))
-    return scored.select(
-        "customer_unique_id", "is_churn", vector_to_array("probability")[1].alias("churn_probability")
-    )
+    types = dict(rows.dtypes)
+    kept = [F.col(c).cast(types[c]).alias(c) for c in keep]
+    return scored.select("customer_unique_id", *kept, vector_to_array("probability")[1].alias("churn_probability"))
 
 
 def importances(model) -> list[tuple[str, float]]:
@@ -156,3 +156,23 @@ def cross_validated_auc(dataset: DataFrame, folds: int = 5, seed: int = 42, para
         results = list(pool.map(one, range(1, folds + 1)))
     assigned.unpersist()
     return results
+
+
+def split_stability(dataset: DataFrame, seeds: list[int], parallel: int = 5) -> list[tuple[int, int, int, float | None]]:
+    """Hold-out AUC of the same learner under several splits: ``seed, n_train, n_test, auc``."""
+    data = dataset.persist(StorageLevel.MEMORY_AND_DISK)
+    n = data.count()
+
+    def one(seed: int):
+        split = churn_split(data, 0.2, seed).select("customer_unique_id", "is_test")
+        assigned = data.join(split, "customer_unique_id").persist(StorageLevel.MEMORY_AND_DISK)
+        model = train(assigned.filter(~F.col("is_test")))
+        row = rank_auc(score(model, assigned.filter("is_test")), "churn_probability", "is_churn").first()
+        assigned.unpersist()
+        n_test = int(row["n_pos"] + row["n_neg"])
+        return seed, n - n_test, n_test, row["auc"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(one, seeds)) if n else []
+    data.unpersist()
+    return results

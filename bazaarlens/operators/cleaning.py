@@ -46,8 +46,13 @@ def payment_is_valid() -> Column:
 
 
 def payments_valid(payments: DataFrame) -> DataFrame:
-    """Payment rows satisfying the payment contract, repeats kept."""
-    return payments.filter(payment_is_valid())
+    """Payment rows satisfying the payment contract, repeats kept.
+
+    A filter drops nulls by itself; plain comparisons reach the Parquet scan.
+    """
+    value = F.col("payment_value")
+    known = F.col("payment_type").isin(PAYMENT_TYPES)
+    return payments.filter((F.col("payment_installments") >= 1) & known & (value > 0) & ~F.isnan(value))
 
 
 def payment_reject_reason() -> Column:

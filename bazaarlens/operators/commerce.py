@@ -9,7 +9,7 @@ taken over (seller, order) pairs that are themselves partially aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, money_sum
@@ -96,3 +96,39 @@ def payment_mix_by_month(clean_payments: DataFrame, clean_orders: DataFrame) ->
         F.when(F.col("_t") != 0, 100.0 * F.col("_v").cast("double") / F.col("_t").cast("double")).alias("value_share_pct"),
         "mean_installments",
     )
+
+
+def category_margin(abt: DataFrame, costs: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per category, at the unit cost that held at purchase.
+
+    Each cost holds until the product's next one, so an item matches at most one.
+    Items without a known cost or price count in ``n_items`` only.
+    """
+    in_time = Window.partitionBy("product_id").orderBy("valid_from", "unit_cost")
+    held = (
+        costs.select("product_id", F.col("valid_from").cast("timestamp_ntz").alias("valid_from"), "unit_cost")
+        .filter(F.col("product_id").isNotNull() & F.col("valid_from").isNotNull())
+        .distinct()
+        .withColumn("valid_until", F.lead("valid_from").over(in_time))
+        .withColumnRenamed("product_id", "costed_id")
+    )
+    holds = (F.col("purchase_dt") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("purchase_dt") < F.col("valid_until")))
+    items = abt.select("product_category_name", "product_id", "purchase_dt", "price")
+    known = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    costed = known("price") & known("unit_cost")
+    totals = (
+        items.join(held, (F.col("product_id") == F.col("costed_id")) & holds, "left")
+        .groupBy("product_category_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.count_if(costed).alias("n_costed"),
+            money_sum(F.when(costed, F.col("price"))).alias("revenue"),
+            money_sum(F.when(costed, F.col("unit_cost"))).alias("cost"),
+        )
+        .withColumn("margin", (F.col("revenue") - F.col("cost")).cast("double"))
+    )
+    revenue = F.col("revenue").cast("double")
+    return totals.select(
+        "product_category_name", "n_items", "n_costed", revenue.alias("revenue"), F.col("cost").cast("double").alias("cost"), "margin",
+        F.when(revenue != 0, 100 * F.col("margin") / revenue).alias("margin_pct"),
+    )

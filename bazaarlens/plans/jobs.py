@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import abt as abt_ops
 from ..operators import basket, cleaning
 from ..sources.store import lasting_dir
+from ..sources.tables import table_path
 from .stages import Pipeline
 
 
@@ -334,6 +335,47 @@ def churn_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "fold int, n_test bigint, auc double")
 
 
+def churn_model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ROC-AUC of the churn model under ten splits, with mean, deviation and range."""
+    from ..operators import churn
+
+    found = churn.split_stability(Pipeline(spark, data_dir).churn_dataset(), seeds=list(range(42, 52)))
+    rows = spark.createDataFrame(found, "seed int, n_train bigint, n_test bigint, auc double")
+    spread = rows.agg(
+        F.avg("auc").alias("mean_auc"),
+        F.when(F.count("auc") > 1, F.stddev_samp("auc")).alias("sd_auc"),
+        F.min("auc").alias("min_auc"),
+        F.max("auc").alias("max_auc"),
+    )
+    return rows.join(spread)
+
+
+def churn_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direction, size and significance of each feature's effect on churn."""
+    from ..operators import churn_effects
+
+    return churn_effects.driver_effects(Pipeline(spark, data_dir).churn_dataset())
+
+
+def churn_score_new_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score persons new in the latest month with the saved model of the months before."""
+    return Pipeline(spark, data_dir).new_person_scores()
+
+
+def churn_flow_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly newcomers, persons lapsing after 180 quiet days, and persons coming back."""
+    from ..operators import lifecycle
+
+    return lifecycle.churn_flow(Pipeline(spark, data_dir).abt())
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of persons still without a second order, by days since their first."""
+    from ..operators import lifecycle
+
+    return lifecycle.repurchase_curve(Pipeline(spark, data_dir).abt())
+
+
 # ------------------------------------------------------------ dashboard
 def mart_quality_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dropped at each cleaning step, ordered from fewest to most."""
@@ -505,6 +547,18 @@ def category_revenue_english(spark: SparkSession, data_dir: str) -> DataFrame:
     return commerce.category_revenue_english(p.abt(), p.raw.category_names)
 
 
+def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales margin per category, at the unit cost that held when each item was bought."""
+    from ..operators import commerce
+
+    return commerce.category_margin(Pipeline(spark, data_dir).abt(), spark.read.parquet(table_path(data_dir, "product_costs")))
+
+
+def cross_sell_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products of other categories most often bought with it."""
+    return basket.cross_sell(Pipeline(spark, data_dir).abt())
+
+
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: orders, items, revenue and late share over clean delivered orders."""
     from ..operators import commerce

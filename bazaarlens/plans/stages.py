@@ -7,6 +7,9 @@ restarts from the last finished stage, and half-written outputs are never read.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators import abt as abt_ops
 from ..operators import cleaning
 from ..sources.schemas import SCHEMAS
-from ..sources.store import StageStore
+from ..sources.store import StageStore, lasting_dir
 from ..sources.tables import Tables, conform
 
 ABT_SCHEMA = T.StructType(
@@ -187,6 +190,30 @@ class Pipeline:
         metrics = self.store.write("churn_metrics", _one_row(counts, auc))
         return model, metrics
 
+    def new_person_scores(self) -> DataFrame:
+        """Persons who first bought in the latest month, scored by the model of the months before.
+
+        The model is fitted and saved once for each latest month, apart from the
+        input files: persons who arrive later are scored by the saved one.
+        """
+        from ..operators import churn, rfm
+
+        table = self.abt()
+        cutoff = table.agg(F.max("purchase_month").alias("cutoff")).first()["cutoff"]
+        people = churn.churn_dataset(self.rfm_base(), churn.user_experience(table))
+        if cutoff is None:
+            return people.drop("is_churn").withColumn("churn_probability", F.lit(None).cast("double"))
+        models = StageStore(self.spark, lasting_dir(self.spark, self.data_dir, "models"))
+        before = table.filter(F.col("purchase_dt") < F.lit(cutoff).cast("timestamp_ntz"))
+        name = f"churn_before_{cutoff}"
+        if not models.is_done(name):
+            path = f"{models.root}/{name}/{uuid.uuid4().hex}"
+            churn.train(churn.churn_dataset(rfm.rfm_base(before), churn.user_experience(before))).save(path)
+            models.write(f"{name}", self.spark.createDataFrame([(path,)], "model string"))
+        model = PipelineModel.load(models.read(name).first()["model"])
+        new = people.join(before.select("customer_unique_id"), "customer_unique_id", "left_anti")
+        return churn.score(model, new, keep=churn.FEATURES)
+
     def churn_output(self, name: str) -> DataFrame:
         if not self.store.is_done(name):
             self.run_churn()

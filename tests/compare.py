@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ["shop_orders", "order_items", "order_payments", "buyers", "products", "sellers", "category_names"]
+RAW_TABLES = ["shop_orders", "order_items", "order_payments", "buyers", "products", "sellers", "category_names", "product_costs"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
