@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,8 +27,8 @@ from pyspark.sql import types as T
 
 POOL_SEQUENCES = 128
 POOL_FILL = 0.99
-SLICE_BYTES = 8 << 20
-KNOWN_WORDS = 1 << 19
+SLICE_BYTES = 1 << 20
+KNOWN_WORDS = 1 << 18
 
 
 def spread_evenly(sizes: list[int], parts: int) -> list[list[int]]:
@@ -192,13 +193,13 @@ def pack_sequences(
 
         for batch in batches:
             keys, key_type = batch.column(id_col), batch.column(id_col).type
-            texts = [t or "" for t in batch.column(text).to_pylist()]
-            group = np.cumsum([len(t) for t in texts]) // SLICE_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+            sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            group = np.cumsum(sizes) // SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
             for lo, hi in zip(cuts, cuts[1:]):
                 if lo == hi:
                     continue
-                ids, starts = known.encode(texts[lo:hi], end_id)
+                ids, starts = known.encode([t or "" for t in batch.column(text)[lo:hi].to_pylist()], end_id)
                 full = []
                 for key, a, b in zip(keys[lo:hi].to_pylist(), starts.tolist(), starts[1:].tolist()):
                     rest = (b - a) // capacity * capacity

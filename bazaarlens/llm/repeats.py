@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bazaarlens.llm.chunks import count_keys, joined_counts, open_rows, reliable, tally
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 
 
 class WordHashes(dict):
