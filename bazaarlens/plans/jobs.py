@@ -3,7 +3,7 @@ and returns the job's result as a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import abt as abt_ops
@@ -341,13 +341,15 @@ def churn_model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = churn.split_stability(Pipeline(spark, data_dir).churn_dataset(), seeds=list(range(42, 52)))
     rows = spark.createDataFrame(found, "seed int, n_train bigint, n_test bigint, auc double")
-    spread = rows.agg(
-        F.avg("auc").alias("mean_auc"),
-        F.when(F.count("auc") > 1, F.stddev_samp("auc")).alias("sd_auc"),
-        F.min("auc").alias("min_auc"),
-        F.max("auc").alias("max_auc"),
+    every = Window.partitionBy()
+    return rows.withColumns(
+        {
+            "mean_auc": F.avg("auc").over(every),
+            "sd_auc": F.when(F.count("auc").over(every) > 1, F.stddev_samp("auc").over(every)),
+            "min_auc": F.min("auc").over(every),
+            "max_auc": F.max("auc").over(every),
+        }
     )
-    return rows.join(spread)
 
 
 def churn_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
