@@ -3,8 +3,9 @@
 The vectors are projected on several small sets of directions. Each projection is
 shifted at random and laid along a Hilbert curve, which gives one ordering per set.
 Every ordering is cut into key ranges of equal size; a query looks at the range it
-falls into and its neighbours on both sides. What the orderings find is merged,
-measured exactly and ranked.
+falls into and its neighbours on both sides. Rows that share a key can fill several
+ranges; they are spread over these, and a query that reaches one looks at all of
+them. What the orderings find is merged, measured exactly and ranked.
 """
 
 from __future__ import annotations
@@ -27,6 +28,22 @@ RANGE_ROWS = 4096
 LEAST_RANGES = 25
 
 
+def visits(bounds: np.ndarray, reach: int) -> np.ndarray:
+    """First and last range that share rows, and first and last to visit, per range.
+
+    A bound that repeats belongs to a key with the rows of several ranges. They begin
+    within the range before its first bound, so that one counts as touching them.
+    """
+    top = len(bounds)
+    first = np.append(0, np.searchsorted(bounds, bounds, side="left") + 1)
+    last = np.append(0, np.searchsorted(bounds, bounds, side="right"))
+    wide = last > first
+    low = first[np.maximum(first - wide - reach, 0)]
+    end = np.minimum(last + reach, top)
+    after = np.minimum(end + 1, top)
+    return np.stack([first, last, low, np.where(wide[after], last[after], last[end])], 1)
+
+
 def nearest(
     df: DataFrame,
     is_query,
@@ -79,21 +96,25 @@ def nearest(
     cuts = [i / ranges for i in range(1, ranges)]
     keys = placed.select(F.posexplode("keys").alias("ordering", "key"))
     bounds = {r[0]: np.array(r[1]) for r in keys.groupBy("ordering").agg(F.percentile_approx("key", F.lit(cuts), F.lit(20 * ranges))).collect()}
-    reach = ceil(window * ranges)
+    plans = [visits(bounds[t], ceil(window * ranges)) for t in range(orderings)]
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = matrix(batch.column("keys"))
-            found = np.stack([np.searchsorted(bounds[t], keys[:, t], side="right") for t in range(orderings)], 1).astype(np.int32)
-            found = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * orderings, found.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("vector"), batch.column("ids"), found], names=["vector", "ids", "ranges"])
-
-    located = reliable(placed.mapInArrow(locate, "vector array<double>, ids array<long>, ranges array<int>"))
+            marks = batch.column("mark").to_numpy()
+            plan = np.stack([plans[t][np.searchsorted(bounds[t], keys[:, t], side="right")] for t in range(orderings)], 1)
+            first, last, low, high = np.moveaxis(plan, 2, 0)
+            places = first + marks[:, None] % (last - first + 1)
+            offsets = np.arange(len(keys) + 1, dtype=np.int32) * orderings
+            lists = [pa.ListArray.from_arrays(offsets, x.astype(np.int32).ravel()) for x in (places, low, high)]
+            yield pa.RecordBatch.from_arrays([batch.column("vector"), batch.column("ids"), *lists], names=["vector", "ids", "ranges", "low", "high"])
+
+    marked = placed.withColumn("mark", F.xxhash64("ids"))
+    located = reliable(marked.mapInArrow(locate, "vector array<double>, ids array<long>, ranges array<int>, low array<int>, high array<int>"))
     stored = located.select(F.posexplode("ranges").alias("ordering", "range"), "vector", "ids")
-    asked = rows.filter("asks").select("id", "vector").join(located.select("vector", "ranges"), "vector")
-    asked = asked.select("id", "vector", F.posexplode("ranges").alias("ordering", "own"))
-    visits = F.sequence(F.greatest(F.col("own") - reach, F.lit(0)), F.least(F.col("own") + reach, F.lit(ranges - 1)))
-    asked = asked.select("id", "vector", "ordering", F.explode(visits).alias("range"))
+    asked = rows.filter("asks").select("id", "vector").join(located.select("vector", "low", "high"), "vector")
+    asked = asked.select("id", "vector", F.posexplode(F.arrays_zip("low", "high")).alias("ordering", "visit"))
+    asked = asked.select("id", "vector", "ordering", F.explode(F.sequence("visit.low", "visit.high")).alias("range"))
 
     def measure(queries: pa.Table, stored: pa.Table) -> pa.Table:
         out = []

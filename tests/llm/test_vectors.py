@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.llm.hilbert import hilbert_keys
 from bazaarlens.llm.near_vectors import group_near_vectors
-from bazaarlens.llm.neighbours import nearest
+from bazaarlens.llm.neighbours import nearest, visits
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string"
 
@@ -49,6 +49,32 @@ def test_nearest(spark, vectors):
     assert nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def recall(spark, points, asks, **settings):
+    """Share of the ten nearest rows, found by comparing all pairs, that the search finds."""
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest(df, F.col("vec_id").isin(asks), **settings).collect()}
+    hits = 0
+    for i in asks:
+        away = ((points - points[i]) ** 2).sum(1)
+        away[i] = np.inf
+        hits += sum((i, j) in found for j in np.argsort(away, kind="stable")[:10].tolist())
+    return hits / len(asks) / 10
+
+
+def test_cluster_is_found_from_both_sides(spark):
+    """A third of these made-up rows are distinct vectors at nearly one place; the queries lie around it."""
+    pick = np.random.default_rng(4)
+    points = pick.normal(size=(3000, 16))
+    points[:1000] = points[0] + pick.normal(size=(1000, 16)) * 1e-9
+    points[1000:1060] = points[0] + pick.normal(size=(60, 16)) * 0.1
+    assert recall(spark, points, list(range(1000, 1060)), orderings=3) >= 0.95
+
+
+def test_visits_cover_repeated_bounds():
+    plan = visits(np.array([10, 20, 20, 20, 30, 40]), 1).tolist()
+    assert plan == [[0, 0, 0, 4], [1, 1, 0, 4], [2, 4, 0, 5], [2, 4, 0, 5], [2, 4, 0, 5], [5, 5, 2, 6], [6, 6, 5, 6]]
+
+
 def test_groups(spark, vectors):
     df = spark.createDataFrame(vectors, SCHEMA)
     out = {r["vec_id"]: r for r in group_near_vectors(df).collect()}
