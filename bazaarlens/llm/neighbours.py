@@ -120,12 +120,17 @@ def nearest(
         out = []
         if queries.num_rows and stored.num_rows:
             points, ids = matrix(stored.column("vector")), stored.column("ids").to_pylist()
-            norms = (points**2).sum(1)
+            norms, least = (points**2).sum(1), np.array([own[0] for own in ids])
             for query, own in zip(queries.column("id").to_pylist(), matrix(queries.column("vector"))):
                 rough = norms - 2 * (points @ own)
-                some = np.argpartition(rough, k + 8)[: k + 9] if len(rough) > k + 9 else np.arange(len(rough))
-                exact = np.sqrt(((points[some] - own) ** 2).sum(1)).tolist()
-                near = sorted((d, i) for d, row in zip(exact, some.tolist()) for i in ids[row] if i != query)
+                # Rounding moves a rough distance by less than this, so no row that may be among the nearest goes.
+                margin = np.finfo(float).eps * 2 * (len(own) + 4) * (norms + own @ own)
+                some = np.arange(len(rough))
+                if len(rough) > k + 1:
+                    some = np.flatnonzero(rough - margin <= np.partition(rough + margin, k)[k])
+                exact = np.sqrt(((points[some] - own) ** 2).sum(1))
+                first = np.lexsort((least[some], exact))[: k + 1]
+                near = sorted((d, i) for d, row in zip(exact[first].tolist(), some[first].tolist()) for i in ids[row] if i != query)
                 out += [(query, i, d) for d, i in near[:k]]
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "id", "score"])

@@ -70,6 +70,14 @@ def test_cluster_is_found_from_both_sides(spark):
     assert recall(spark, points, list(range(1000, 1060)), orderings=3) >= 0.95
 
 
+def test_equal_distances_go_to_smaller_ids(spark):
+    """Made-up one-hot vectors are all equally far from each other."""
+    rows = [(int(i), np.eye(800)[n].tolist()) for n, i in enumerate(np.random.default_rng(6).permutation(800))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    out = nearest(df, F.col("vec_id").isin(3, 150), window=1.0, orderings=1).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in out] == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10, *range(10)]
+
+
 def test_visits_cover_repeated_bounds():
     plan = visits(np.array([10, 20, 20, 20, 30, 40]), 1).tolist()
     assert plan == [[0, 0, 0, 4], [1, 1, 0, 4], [2, 4, 0, 5], [2, 4, 0, 5], [2, 4, 0, 5], [5, 5, 2, 6], [6, 6, 5, 6]]
