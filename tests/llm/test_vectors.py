@@ -70,6 +70,12 @@ def test_cluster_is_found_from_both_sides(spark):
     assert recall(spark, points, list(range(1000, 1060)), orderings=3) >= 0.95
 
 
+def test_default_window_finds_nearly_all(spark):
+    """Made-up vectors without any structure are the hardest to order; 3000 of them fill every range."""
+    points = np.random.default_rng(5).normal(size=(3000, 64))
+    assert recall(spark, points, list(range(0, 3000, 50))) >= 0.95
+
+
 def test_equal_distances_go_to_smaller_ids(spark):
     """Made-up one-hot vectors are all equally far from each other."""
     rows = [(int(i), np.eye(800)[n].tolist()) for n, i in enumerate(np.random.default_rng(6).permutation(800))]
