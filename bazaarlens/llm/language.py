@@ -3,8 +3,8 @@
 A text is the TF-IDF vector of its byte trigrams (hashed, with damped counts, of
 unit length). Each language has several centroids, found by clustering its
 training vectors, so that different kinds of text each get one near. The nearest
-centroid by cosine names the language; a text farther from it than nearly all
-training texts are from theirs is marked as rejected.
+centroid by cosine names the language; a text clearly farther from it than the
+training texts of similar length are from theirs is marked as rejected.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from bazaarlens.llm.samples import labelled_sample
 DIMENSIONS = 4096
 ROWS = 512
 CENTROIDS = 4
-FULL_TRIGRAMS = 200
+ALIKE = 60
+SLACK = 0.6
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
@@ -35,7 +36,7 @@ class LanguageModel:
     weights: np.ndarray
     centroids: np.ndarray
     owner: np.ndarray
-    least: np.ndarray
+    limits: list[tuple[np.ndarray, np.ndarray]]
 
 
 def trigram_counts(texts: list[str | None]) -> np.ndarray:
@@ -66,6 +67,19 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
     return centroids
 
 
+def similarity_limits(sizes: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least similarity to accept, as points over the number of distinct trigrams.
+
+    A short text is far from any centroid only because it holds few trigrams. So the
+    texts are grouped by size, at least ``ALIKE`` together where there are as many,
+    and each group's lowest similarity, less some slack, holds up to its largest text.
+    """
+    order = np.argsort(sizes, kind="stable")
+    groups = np.array_split(order, max(1, len(order) // ALIKE))
+    lowest = [SLACK * near[g].min() for g in groups]
+    return np.array([0, sizes[order[0]], *(sizes[g[-1]] for g in groups)]), np.array([0, lowest[0], *lowest])
+
+
 def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 600) -> LanguageModel:
     """Fit on about ``per_language`` texts of each language; null texts and labels stay out.
 
@@ -90,14 +104,13 @@ def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", p
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     points = unit(counts * weights)
     languages = sorted(set(names.tolist()))
-    parts, owner, least = [], [], []
+    parts, owner, limits = [], [], []
     for number, language in enumerate(languages):
         own = points[names == language]
         parts.append(cluster(own, CENTROIDS))
         owner += [number] * len(parts[-1])
-        # Half the similarity that all but one training text in a hundred reach.
-        least.append(0.5 * float(np.quantile((own @ parts[-1].T).max(1), 0.01)))
-    return LanguageModel(languages, weights, np.concatenate(parts), np.array(owner), np.array(least))
+        limits.append(similarity_limits((counts[names == language] > 0).sum(1), (own @ parts[-1].T).max(1)))
+    return LanguageModel(languages, weights, np.concatenate(parts), np.array(owner), limits)
 
 
 def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -123,8 +136,8 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
                 best = near.argmax(1)
                 own = model.owner[best]
                 score = np.clip(near[np.arange(len(texts)), best], 0, 1).astype(np.float64)
-                # A short text is far from any centroid only because it holds few trigrams.
-                least = model.least[own] * np.minimum(1, np.sqrt((counts > 0).sum(1) / FULL_TRIGRAMS))
+                sizes = (counts > 0).sum(1)
+                least = np.array([np.interp(n, *model.limits[i]) for n, i in zip(sizes, own)])
                 named = np.array([t is not None and LETTER.search(t) is not None for t in texts])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in kept]

@@ -89,6 +89,18 @@ def test_languages_held_out(spark):
     assert not any(r["lang_rejected"] for r in out[:-3])
 
 
+def test_long_texts_of_other_languages_are_rejected(spark):
+    """The made-up language "dd" borrows two words in three from a learned one."""
+    pick = random.Random(5)
+    rows = [(lang, prose(pick, lang, pick.choice([4, 8, 150, 300]))) for lang in ("aa", "bb") for _ in range(400)]
+    model = fit_languages(spark.createDataFrame(rows[::2], "lang string, text string"))
+    parts = "ka lo mi nu po ra su ti vo".split()
+    other = [("dd", prose(pick, "aa", 200) + " " + " ".join("".join(pick.choices(parts, k=2)) for _ in range(100))) for _ in range(20)]
+    out = identify_languages(spark.createDataFrame(rows[1::2] + other, "lang string, text string"), model).collect()
+    assert all(r["lang_rejected"] for r in out[-20:])
+    assert not any(r["lang_rejected"] for r in out[:-20])
+
+
 def test_quality_held_out(spark):
     pick = random.Random(3)
     rows = []
