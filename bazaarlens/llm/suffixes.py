@@ -1,12 +1,11 @@
 """Removal of long byte strings that the corpus holds more than once.
 
-Works on suffixes (every byte position and what follows it) in two levels, as
-induced sorting does. A sample of suffixes, chosen by their own first bytes so
-that equal strings are sampled alike, is named by corpus-wide counts first. The
-other suffixes are induced from them: one can only have a long common prefix
-with another if every sampled suffix inside that prefix has a partner. What
-remains is settled by counting the whole prefixes. Both levels run over key
-ranges on disk-backed shuffles, so no task holds more than its range.
+Works by sampled fingerprints and exact counting; no suffix array is built and no
+suffixes are ordered. Hashes of short strings, sampled by their own bytes so that
+equal strings are sampled alike, are counted over the corpus first. A long string
+can only repeat if every sampled short one inside it does. What remains is settled
+by counting the hashes of the whole long strings. Both counts run over key ranges
+on disk-backed shuffles, so no task holds more than its range.
 """
 
 from __future__ import annotations
