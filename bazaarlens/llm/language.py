@@ -81,7 +81,7 @@ def similarity_limits(sizes: np.ndarray, near: np.ndarray) -> tuple[np.ndarray,
 
 
 def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 600) -> LanguageModel:
-    """Fit on about ``per_language`` texts of each language; null texts and labels stay out.
+    """Fit on up to ``per_language`` distinct texts of each language; null texts and labels stay out.
 
     Raises ``ValueError`` where no labelled text is left.
     """
@@ -94,7 +94,7 @@ def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", p
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([c.tobytes() for c in counts], pa.binary())], names=["lang", "counts"])
 
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).filter("text is not null")
-    sample = labelled_sample(rows, "lang", F.col("text"), per_language).mapInArrow(vectors, "lang string, counts binary").toArrow()
+    sample = labelled_sample(rows, "lang", "text", per_language).mapInArrow(vectors, "lang string, counts binary").toArrow()
     if not sample.num_rows:
         raise ValueError("no labelled texts to learn from")
     names = np.array(sample.column("lang").to_pylist())

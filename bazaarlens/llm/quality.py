@@ -90,7 +90,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
 
 
 def fit_quality(labelled: DataFrame, label: str = "quality", text: str = "text", per_label: int = 1000) -> QualityModel:
-    """Fit on about ``per_label`` texts of each of the labels 0 and 1.
+    """Fit on up to ``per_label`` distinct texts of each of the labels 0 and 1.
 
     Of a sampled text the first ``SAMPLE_CHARS`` characters serve; scoring reads
     whole texts. Half of the sample builds the dictionaries, the other half fits
@@ -100,7 +100,7 @@ def fit_quality(labelled: DataFrame, label: str = "quality", text: str = "text",
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text")).filter("label in (0, 1) and text is not null")
     counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     prior = float(np.log((counts[1] + 1) / (counts[0] + 1)))
-    picked = labelled_sample(rows, "label", F.col("text"), per_label)
+    picked = labelled_sample(rows, "label", "text", per_label)
     picked = picked.select("label", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("place"))
     sample = sorted(picked.toArrow().to_pylist(), key=lambda r: (r["place"], r["label"]))
     bad, good = ([r["text"] for r in sample if r["label"] == k] for k in (0, 1))

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 30
 
+def labelled_sample(df: DataFrame, label: str, text: str, per_label: int) -> DataFrame:
+    """The ``per_label`` distinct texts of each label (all, if fewer) with the smallest hashes.
 
-def labelled_sample(df: DataFrame, label: str, key: Column, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each label (all, if fewer), chosen by a hash of ``key``.
-
-    Rows without a label stay out. The number of labels must be small: their
-    counts pass through the driver.
+    Returns the two columns. Copies of a text count once. Rows without a label or
+    text stay out. The number of labels must be small: the chosen hashes are
+    broadcast.
     """
-    rows = df.filter(F.col(label).isNotNull())
-    counts = rows.groupBy(label).count().collect()
-    chosen = F.lit(False)
-    for value, n in counts:
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (F.pmod(F.xxhash64(key), F.lit(SLOTS)) < int(SLOTS * min(1.0, per_label / n))))
-    return rows.filter(chosen)
+    rows = df.select(label, text, F.xxhash64(text).alias("key")).dropna(subset=[label, text])
+    place = F.row_number().over(Window.partitionBy(label).orderBy("key"))
+    chosen = rows.select(label, "key").distinct().withColumn("place", place).filter(F.col("place") <= per_label)
+    picked = rows.join(F.broadcast(chosen.select(label, "key")), [label, "key"])
+    return picked.groupBy(label, "key").agg(F.first(text).alias(text)).select(label, text)

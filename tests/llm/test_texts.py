@@ -13,6 +13,7 @@ from bazaarlens.llm.language import fit_languages, identify_languages
 from bazaarlens.llm.mixing import mix_sources
 from bazaarlens.llm.packing import pack, pack_sequences
 from bazaarlens.llm.quality import fit_quality, score_quality
+from bazaarlens.llm.samples import labelled_sample
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 SYLLABLES = {"aa": "the ing er on th re", "bb": "der sch ung ein ich", "cc": "eau ou les ment que"}
@@ -78,6 +79,13 @@ def test_mix_spreads_equal_texts(spark):
     assert len({r["mix_order"] for r in small}) > 1400
 
 
+def test_sample_takes_each_text_once(spark):
+    rows = [("aa", f"copied {i % 5}") for i in range(2000)] + [("bb", "same")] * 900 + [("bb", f"text {i}") for i in range(100)]
+    out = labelled_sample(spark.createDataFrame(rows + [(None, "x"), ("aa", None)], "lang string, text string"), "lang", "text", 20).collect()
+    assert sorted(r["text"] for r in out if r["lang"] == "aa") == [f"copied {i}" for i in range(5)]
+    assert len({r["text"] for r in out if r["lang"] == "bb"}) == 20 and len(out) == 25
+
+
 def test_languages_held_out(spark):
     pick = random.Random(2)
     rows = [(lang, prose(pick, lang, pick.randint(3, 200))) for lang in SYLLABLES for _ in range(80)]
