@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.archives import read_archives, write_archives
+from bazaarlens.llm.decontamination import mark_benchmark_passages
+from bazaarlens.llm.infilling import fill_in_middle, restored_text
 from bazaarlens.llm.language import fit_languages, identify_languages
 from bazaarlens.llm.mixing import mix_sources
 from bazaarlens.llm.near_vectors import group_near_vectors
@@ -20,6 +22,7 @@ from bazaarlens.llm.neighbours import nearest
 from bazaarlens.llm.packing import pack_sequences
 from bazaarlens.llm.passages import remove_repeated_passages
 from bazaarlens.llm.quality import fit_quality, score_quality
+from bazaarlens.llm.search import rank_texts
 from bazaarlens.llm.shingles import join_near_texts
 from bazaarlens.llm.suffixes import remove_repeated_bytes
 from bazaarlens.session import work_dir
@@ -108,3 +111,30 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, those in repeated 400-byte strings, the removed runs, and a digest of the rest."""
     out = remove_repeated_bytes(documents(spark, data_dir), length=400)
     return out.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: words that lie in ten-word passages of benchmark items, and a digest of these items' ids."""
+    out = mark_benchmark_passages(documents(spark, data_dir), read(spark, data_dir, "benchmark"), window=10)
+    return out.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated"
+    )
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_texts(documents(spark, data_dir), read(spark, data_dir, "benchmark"), k=20)
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document reordered for infilling or left plain, as digests of the result and of the text restored from it."""
+    out = fill_in_middle(documents(spark, data_dir), seed=42)
+    return out.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        F.col("fim_form").alias("form"),
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
