@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ..operators import abt as abt_ops
 from ..operators import basket, cleaning
 from ..sources.store import lasting_dir
-from ..sources.tables import table_path
+from ..sources.tables import stream_table, table_path
+from ..streaming import refresh, validation
+from ..streaming.ledger import stream_folder
 from .stages import Pipeline
 
 
@@ -592,58 +594,31 @@ def approx_top_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ streams
-def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return lasting_dir(spark, data_dir, f"streams/{name}")
-
-
 def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate payments as a stream into clean and quarantine sinks."""
-    from ..sources.tables import stream_table
-    from ..streaming import validation
-
-    return validation.validate_payment_stream(
-        spark, stream_table(spark, data_dir, "order_payments"), _stream_root(spark, data_dir, "payment_validation")
-    )
+    with stream_folder(spark, data_dir, "payment_validation", ["order_payments"]) as root:
+        return validation.validate_payment_stream(spark, stream_table(spark, data_dir, "order_payments"), root)
 
 
 def stream_timeline_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan orders as a stream into clean and quarantine sinks."""
-    from ..sources.tables import stream_table
-    from ..streaming import validation
-
-    return validation.quarantine_order_stream(
-        spark, stream_table(spark, data_dir, "shop_orders"), _stream_root(spark, data_dir, "timeline_quarantine")
-    )
+    with stream_folder(spark, data_dir, "timeline_quarantine", ["shop_orders"]) as root:
+        return validation.quarantine_order_stream(spark, stream_table(spark, data_dir, "shop_orders"), root)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily paid revenue and orders, kept current by a stream, late rows included."""
-    from ..sources.tables import stream_table
-    from ..streaming import refresh
-
-    return refresh.daily_revenue_stream(
-        spark,
-        stream_table(spark, data_dir, "shop_orders"),
-        stream_table(spark, data_dir, "order_payments"),
-        _stream_root(spark, data_dir, "daily_revenue"),
-    )
+    tables = ["shop_orders", "order_payments"]
+    with stream_folder(spark, data_dir, "daily_revenue", tables) as root:
+        return refresh.daily_revenue_stream(spark, *(stream_table(spark, data_dir, name) for name in tables), root)
 
 
 def stream_abt_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-grain base table kept current by a stream as rows arrive in any order."""
-    from ..sources.tables import stream_table
-    from ..streaming import refresh
-
-    p = Pipeline(spark, data_dir)
-    rows = refresh.abt_refresh_stream(
-        spark,
-        stream_table(spark, data_dir, "shop_orders"),
-        stream_table(spark, data_dir, "order_payments"),
-        stream_table(spark, data_dir, "order_items"),
-        p.raw.buyers,
-        p.raw.products,
-        _stream_root(spark, data_dir, "abt_refresh"),
-    )
+    tables, raw = ["shop_orders", "order_payments", "order_items"], Pipeline(spark, data_dir).raw
+    with stream_folder(spark, data_dir, "abt_refresh", tables) as root:
+        arriving = [stream_table(spark, data_dir, name) for name in tables]
+        rows = refresh.abt_refresh_stream(spark, *arriving, raw.buyers, raw.products, root)
     return rows.select(
         "order_id", "customer_unique_id", "customer_state", "purchase_dt", "purchase_month", "days_total_fulfillment",
         "payment_value", "order_item_id", "product_id", "price", "freight_value", "product_category_name", "product_weight_g",
@@ -652,24 +627,14 @@ def stream_abt_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohort cell sizes kept current by a stream; late orders can move a first month."""
-    from ..sources.tables import stream_table
-    from ..streaming import refresh
-
-    return refresh.cohort_counts_stream(
-        spark, stream_table(spark, data_dir, "shop_orders"), Pipeline(spark, data_dir).raw.buyers,
-        _stream_root(spark, data_dir, "cohort_counts"),
-    )
+    with stream_folder(spark, data_dir, "cohort_counts", ["shop_orders"]) as root:
+        return refresh.cohort_counts_stream(spark, stream_table(spark, data_dir, "shop_orders"), Pipeline(spark, data_dir).raw.buyers, root)
 
 
 def stream_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category-pair co-occurrence counts kept current by a stream of item rows."""
-    from ..sources.tables import stream_table
-    from ..streaming import refresh
-
-    return refresh.category_pairs_stream(
-        spark, stream_table(spark, data_dir, "order_items"), Pipeline(spark, data_dir).raw.products,
-        _stream_root(spark, data_dir, "category_pairs"),
-    )
+    with stream_folder(spark, data_dir, "category_pairs", ["order_items"]) as root:
+        return refresh.category_pairs_stream(spark, stream_table(spark, data_dir, "order_items"), Pipeline(spark, data_dir).raw.products, root)
 
 
 def incremental_rfm_merge(spark: SparkSession, data_dir: str) -> DataFrame:

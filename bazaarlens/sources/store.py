@@ -30,37 +30,41 @@ from .tables import table_path
 
 MARKER_SCHEMA = "name string, path string, n_rows bigint, written_at timestamp_ntz, token string, columns string"
 # Raise when stored stream or merge state can no longer be read by this code.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 @lru_cache(maxsize=1)
 def code_fingerprint() -> str:
-    """Hash of this library's source, so outputs of other code versions are never reused."""
+    """Hash of the source behind the stored stages, so outputs of other code versions are never reused."""
     h = hashlib.sha1()
     root = Path(__file__).resolve().parent.parent
-    for f in sorted(root.rglob("*")):
-        if f.suffix in (".py", ".sql"):
-            h.update(str(f.relative_to(root)).encode())
-            h.update(f.read_bytes())
+    for f in sorted(p for part in ("functions", "operators", "plans", "sources") for p in (root / part).rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
     return h.hexdigest()[:12]
 
 
+def files_of(spark: SparkSession, data_dir: str, tables: list[str]) -> DataFrame:
+    """Path, size and modification time of every file the tables consist of."""
+    listings = [spark.createDataFrame([], "path string, length bigint, modificationTime timestamp")]
+    for name in tables:
+        try:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+        except AnalysisException:
+            continue
+        listings.append(files.select("path", "length", "modificationTime"))
+    return reduce(DataFrame.union, listings)
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> str:
     """Hash of the library version, the data folder and the files its tables consist of.
 
     Path, size and modification time of every file count, so a file replaced in
-    place changes it. The listing is summed up by tasks; one row per table returns.
+    place changes it. The listing is summed up by tasks; one row returns.
     """
-    listings = []
-    for name in tables or TABLES:
-        try:
-            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
-        except AnalysisException:
-            continue
-        one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-        listings.append(files.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("n"), F.sum(one).alias("files")))
-    found = sorted(tuple(map(str, r)) for r in reduce(DataFrame.union, listings).collect()) if listings else []
-    return hashlib.sha1(repr((code_fingerprint(), data_dir.rstrip("/"), found)).encode()).hexdigest()[:16]
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files_of(spark, data_dir, tables or TABLES).agg(F.count(F.lit(1)), F.sum(one)).first()
+    return hashlib.sha1(repr((code_fingerprint(), data_dir.rstrip("/"), str(found[0]), str(found[1]))).encode()).hexdigest()[:16]
 
 
 def lasting_dir(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -40,8 +40,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
     The pattern matches ``<name>.parquet`` whether it is one file or a folder of
     part files, so new part files dropped into the folder become new micro-batches.
+    Files count however old they are; by default a file a week older than the
+    newest one would be passed over.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pattern = f"{data_dir.rstrip('/')}/{name}.parque[t]"

@@ -1,198 +1,87 @@
-"""Streams whose results depend on all rows of a key, kept exact under late rows.
+"""Results kept current while orders, payments and items arrive in any order.
 
-Every source row is wrapped into one common shape (source name, key, JSON
-payload) so several tables travel through one streaming query and one
-checkpoint. ``foreachBatch`` lands each batch idempotently and recomputes the
-touched buckets with the same batch operators the non-streaming jobs use
-(see :mod:`.state`).
+Each job aggregates its stream by order or account (see :mod:`.state`), however
+late a row comes. Buyers and products are joined when the result is read, so the
+result always follows the lookups as they are now.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.money import money_sum
-from ..functions.time import month_offset, month_start
+from ..functions.money import MONEY, money_sum
+from ..functions.time import month_start
 from ..operators import abt as abt_ops
-from ..operators import basket, cleaning
+from ..operators import basket, cleaning, cohort
 from ..sources.schemas import SCHEMAS
-from .state import BucketedState
-
-ENVELOPE = "source string, key string, payload string"
-
-
-def envelope(streams: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
-    """Union several streams as (source, key, JSON payload)."""
-    parts = [
-        df.select(F.lit(name).alias("source"), F.col(keys[name]).alias("key"), F.to_json(F.struct(*df.columns)).alias("payload"))
-        for name, df in streams.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _unwrap(batch: DataFrame, source: str, schema: T.StructType) -> DataFrame:
-    rows = batch.filter(F.col("source") == source).select(F.from_json("payload", schema).alias("r"))
-    return rows.select("r.*")
+from .state import current, run_to_end, stored
 
 
-def run_envelope(stream: DataFrame, checkpoint: str, name: str, handle) -> None:
-    """Run ``handle(batch_df, batch_id)`` over the stream until the input is used up."""
-
-    def cached(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    query = (
-        stream.writeStream.foreachBatch(cached)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .trigger(availableNow=True)
-        .start()
+def daily_revenue_stream(spark: SparkSession, orders: DataFrame, payments: DataFrame, root: str) -> DataFrame:
+    """Daily paid revenue and orders by purchase date, exact however late rows arrive."""
+    dates = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    rows = dates.unionByName(cleaning.payments_valid(payments).select("order_id", "payment_value"), allowMissingColumns=True)
+    states = rows.filter("order_id is not null").groupBy("order_id").agg(
+        F.min("purchase_date").alias("purchase_date"), F.count("payment_value").alias("n_payments"), money_sum("payment_value").alias("revenue")
+    )
+    run_to_end(states, root, "daily_revenue", lambda batch: {"orders": batch})
+    per_order = current(stored(spark, root, "orders", f"order_id string, purchase_date date, n_payments bigint, revenue {MONEY}"), "order_id")
+    return per_order.filter("purchase_date is not null and n_payments > 0").groupBy("purchase_date").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("revenue").cast(MONEY).cast("double").alias("revenue")
     )
-    query.awaitTermination()
-
-
-# ---------------------------------------------------------------- daily revenue
-
-DAILY_ORDER = T.StructType(
-    [T.StructField("order_id", T.StringType()), T.StructField("purchase_date", T.DateType()),
-     T.StructField("n_payments", T.LongType()), T.StructField("revenue", T.DecimalType(18, 2))]
-)
 
 
-def daily_revenue_stream(spark: SparkSession, orders: DataFrame, payments: DataFrame, root: str, buckets: int = 64) -> DataFrame:
-    """Daily paid revenue and orders by purchase date, exact however late rows arrive."""
-    state = BucketedState(spark, root, buckets)
-    o_schema, p_schema = SCHEMAS["shop_orders"], SCHEMAS["order_payments"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = set(state.land("orders", _unwrap(batch, "orders", o_schema), F.col("order_id"), batch_id))
-        touched |= set(state.land("payments", _unwrap(batch, "payments", p_schema), F.col("order_id"), batch_id))
-        if not touched:
-            return
-        b = sorted(touched)
-        dates = state.landed("orders", o_schema, b).select(
-            "order_id", F.to_date("order_purchase_timestamp").alias("purchase_date")
-        ).dropDuplicates(["order_id"])
-        paid = cleaning.payments_valid(state.landed("payments", p_schema, b)).groupBy("order_id").agg(
-            F.count(F.lit(1)).alias("n_payments"), money_sum("payment_value").alias("revenue")
-        )
-        state.replace_buckets("order_revenue", dates.join(paid, "order_id"), F.col("order_id"), b)
-
-    stream = envelope({"orders": orders, "payments": payments}, {"orders": "order_id", "payments": "order_id"})
-    run_envelope(stream, f"{root}/_checkpoint", "daily_revenue", handle)
-    per_order = state.derived("order_revenue", DAILY_ORDER)
-    return per_order.filter(F.col("purchase_date").isNotNull()).groupBy("purchase_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_orders"), F.sum("revenue").cast("decimal(18,2)").cast("double").alias("revenue")
-    )
+def cohort_counts_stream(spark: SparkSession, orders: DataFrame, buyers: DataFrame, root: str) -> DataFrame:
+    """Persons per first purchase month and month offset; a late order can move a person's first month."""
+    months = orders.select("customer_id", month_start("order_purchase_timestamp").alias("purchase_month"))
+    states = months.filter("customer_id is not null").groupBy("customer_id").agg(F.collect_set("purchase_month").alias("months"))
+    run_to_end(states, root, "cohort_counts", lambda batch: {"accounts": batch})
+    accounts = current(stored(spark, root, "accounts", "customer_id string, months array<date>"), "customer_id")
+    people = accounts.join(buyers.select("customer_id", "customer_unique_id"), "customer_id")
+    people = people.select("customer_unique_id", F.explode("months").alias("purchase_month"))
+    return cohort.cohort_counts(cohort.user_first_month(people)).withColumn("n_users", F.col("n_users").cast("bigint"))
 
 
-# ---------------------------------------------------------------- ABT refresh
+def category_pairs_stream(spark: SparkSession, items: DataFrame, products: DataFrame, root: str) -> DataFrame:
+    """Orders per ordered pair of categories, updated as late item lines join their orders."""
+    states = items.filter("order_id is not null").groupBy("order_id").agg(F.collect_set("product_id").alias("product_ids"))
+    run_to_end(states, root, "category_pairs", lambda batch: {"orders": batch})
+    orders = current(stored(spark, root, "orders", "order_id string, product_ids array<string>"), "order_id")
+    lines = orders.select("order_id", F.explode("product_ids").alias("product_id"))
+    return basket.category_pairs(lines.join(products.select("product_id", "product_category_name"), "product_id"))
 
-def _abt_schema() -> T.StructType:
-    from ..plans.stages import ABT_SCHEMA
 
-    return ABT_SCHEMA
+def _order_lines(batch: DataFrame) -> DataFrame:
+    """Item rows of the clean orders of a batch, with the order's times and payment total."""
+    orders, payments, items = (batch.select(F.inline(name)) for name in ("orders", "payments", "items"))
+    kept = cleaning.clean(orders, payments, items)
+    heads = abt_ops.with_order_features(kept.orders).join(abt_ops.order_payment_value(kept.payments), "order_id")
+    return heads.join(items, "order_id")
 
 
 def abt_refresh_stream(
-    spark: SparkSession,
-    orders: DataFrame,
-    payments: DataFrame,
-    items: DataFrame,
-    buyers: DataFrame,
-    products: DataFrame,
-    root: str,
-    buckets: int = 64,
+    spark: SparkSession, orders: DataFrame, payments: DataFrame, items: DataFrame, buyers: DataFrame, products: DataFrame, root: str
 ) -> DataFrame:
-    """The item-grain base table, with an order's rows replaced whenever its
-    order, payment or item rows change."""
-    state = BucketedState(spark, root, buckets)
-    schemas = {"orders": SCHEMAS["shop_orders"], "payments": SCHEMAS["order_payments"], "items": SCHEMAS["order_items"]}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = set()
-        for name, schema in schemas.items():
-            touched |= set(state.land(name, _unwrap(batch, name, schema), F.col("order_id"), batch_id))
-        if not touched:
-            return
-        b = sorted(touched)
-        o, p, i = (state.landed(n, schemas[n], b) for n in ("orders", "payments", "items"))
-        result = cleaning.clean(o, p, i)
-        rows = abt_ops.build_abt(result.orders, result.payments, i, buyers, products)
-        state.replace_buckets("abt", rows, F.col("order_id"), b)
-
-    stream = envelope({"orders": orders, "payments": payments, "items": items}, {k: "order_id" for k in schemas})
-    run_envelope(stream, f"{root}/_checkpoint", "abt_refresh", handle)
-    return state.derived("abt", _abt_schema())
-
-
-# ---------------------------------------------------------------- cohort cells
-
-PERSON_MONTHS = T.StructType(
-    [T.StructField("customer_unique_id", T.StringType()), T.StructField("purchase_month", T.DateType()),
-     T.StructField("first_month", T.DateType()), T.StructField("cohort_index", T.LongType())]
-)
-PAIRS = T.StructType([T.StructField("customer_unique_id", T.StringType()), T.StructField("purchase_month", T.DateType())])
-
-
-def cohort_counts_stream(spark: SparkSession, orders: DataFrame, buyers: DataFrame, root: str, buckets: int = 64) -> DataFrame:
-    """Persons per (first month, month offset), moving a person's first month when
-    an earlier order arrives late."""
-    state = BucketedState(spark, root, buckets)
-    people = buyers.select("customer_id", "customer_unique_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _unwrap(batch, "orders", SCHEMAS["shop_orders"]).join(people, "customer_id", "inner")
-        pairs = rows.select("customer_unique_id", month_start("order_purchase_timestamp").alias("purchase_month")).filter(
-            F.col("customer_unique_id").isNotNull() & F.col("purchase_month").isNotNull()
-        ).dropDuplicates()
-        b = state.land("pairs", pairs, F.col("customer_unique_id"), batch_id)
-        if not b:
-            return
-        landed = state.landed("pairs", PAIRS, b).dropDuplicates()
-        firsts = landed.groupBy("customer_unique_id").agg(F.min("purchase_month").alias("first_month"))
-        cells = landed.join(firsts, "customer_unique_id").withColumn(
-            "cohort_index", month_offset("purchase_month", "first_month")
-        )
-        state.replace_buckets("person_months", cells, F.col("customer_unique_id"), b)
-
-    run_envelope(envelope({"orders": orders}, {"orders": "order_id"}), f"{root}/_checkpoint", "cohort_counts", handle)
-    return state.derived("person_months", PERSON_MONTHS).groupBy("first_month", "cohort_index").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_users")
-    )
-
-
-# ---------------------------------------------------------------- category pairs
-
-ORDER_PAIRS = T.StructType(
-    [T.StructField("order_id", T.StringType()), T.StructField("a", T.StringType()), T.StructField("b", T.StringType())]
-)
-
-
-def category_pairs_stream(spark: SparkSession, items: DataFrame, products: DataFrame, root: str, buckets: int = 64) -> DataFrame:
-    """Orders per ordered category pair, updated as late item lines join their orders."""
-    state = BucketedState(spark, root, buckets)
-    cats = products.select("product_id", "product_category_name")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _unwrap(batch, "items", SCHEMAS["order_items"])
-        b = state.land("items", lines, F.col("order_id"), batch_id)
-        if not b:
-            return
-        landed = state.landed("items", SCHEMAS["order_items"], b).join(cats, "product_id", "inner")
-        pairs = basket.unordered_pairs(basket.order_categories(landed))
-        state.replace_buckets("order_pairs", pairs, F.col("order_id"), b)
-
-    run_envelope(envelope({"items": items}, {"items": "order_id"}), f"{root}/_checkpoint", "category_pairs", handle)
-    counted = state.derived("order_pairs", ORDER_PAIRS).groupBy("a", "b").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    return counted.select(F.col("a").alias("category_a"), F.col("b").alias("category_b"), "n").unionByName(
-        counted.select(F.col("b").alias("category_a"), F.col("a").alias("category_b"), "n")
-    )
+    """The item-grain base table; an order's rows are replaced whenever a row of it arrives.
+
+    The state of an order is all of its rows, because one more payment or item can
+    bring it into balance or out of it.
+    """
+    arriving = {"orders": orders, "payments": payments, "items": items}
+    rows = None
+    for name, df in arriving.items():
+        part = df.filter("order_id is not null").select("order_id", F.struct(*df.columns).alias(name))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    states = rows.groupBy("order_id").agg(*(F.collect_list(name).alias(name) for name in arriving))
+    run_to_end(states, root, "abt_refresh", lambda batch: {"lines": _order_lines(batch), "touched": batch.select("order_id")})
+
+    lookups = {"customer_unique_id", "customer_state", "product_category_name", "product_weight_g"}
+    types = {f.name: f.dataType.simpleString() for table in ("shop_orders", "order_items") for f in SCHEMAS[table]}
+    types |= {"purchase_dt": "timestamp_ntz", "purchase_month": "date", "days_total_fulfillment": "double", "payment_value": "double"}
+    schema = ", ".join(f"{name} {types[name]}" for name in abt_ops.ABT_COLUMNS if name not in lookups)
+    newest = stored(spark, root, "touched", "order_id string").groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+    lines = stored(spark, root, "lines", schema).join(newest, ["order_id", "batch_id"])
+    lines = lines.join(buyers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
+    lines = lines.join(products.select("product_id", "product_category_name", "product_weight_g"), "product_id")
+    return lines.select(*abt_ops.ABT_COLUMNS)

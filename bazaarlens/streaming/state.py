@@ -1,102 +1,57 @@
-"""Bucketed landing tables and bucket-wise recomputation for streams.
+"""Streams that keep one state per key and store only the keys a batch changed.
 
-Several stream results depend on *all* rows of a key (an order's items and
-payments, a person's orders) and rows of a key may arrive in any batch, late by
-any amount. Each micro-batch therefore
-
-1. lands its rows in a table partitioned by ``bucket`` (a hash of the key) and
-   ``batch_id``, with dynamic partition overwrite, so a replayed batch rewrites
-   exactly its own partitions and nothing is counted twice;
-2. recomputes the derived rows of the buckets it touched from the landed rows
-   of those buckets only (partition pruning), and overwrites those bucket
-   partitions of the derived table.
-
-Both writes are rebalanced on ``bucket`` first, so a batch writes a few files
-per bucket rather than one per task and bucket; AQE splits a bucket holding a
-hot key over several tasks.
-
-The derived table is always a pure function of the landed rows, so a restart
-from the last committed offset converges to the same result as an
-uninterrupted run.
+The state lives in Spark's state store, as the buffers of a streaming aggregation
+over the key. Each micro-batch returns the new state of the keys it touched, which
+goes to a partition of its own, ``batch_id``. A replayed batch overwrites that
+partition, so nothing is counted twice, and a small late batch writes only its own
+keys. The newest row of a key is its current state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-class BucketedState:
-    """Landing and derived tables below one folder."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def land(self, name: str, rows: DataFrame, key: Column, batch_id: int) -> list[int]:
-        """Write a batch's rows idempotently; return the buckets it touched."""
-        tagged = rows.withColumn("bucket", bucket_of(key, self.buckets)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tagged = tagged.persist()
-        touched = [r["bucket"] for r in tagged.select("bucket").distinct().collect()]
-        if touched:
-            (
-                tagged.hint("rebalance", "bucket")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket", "batch_id")
-                .parquet(self.path(f"landing/{name}"))
-            )
-        tagged.unpersist()
-        return touched
-
-    def landed(self, name: str, schema, buckets: list[int] | None = None) -> DataFrame:
-        """The landed rows of ``name`` (optionally of some buckets only)."""
-        try:
-            df = self.spark.read.parquet(self.path(f"landing/{name}"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        if buckets is not None:
-            df = df.filter(F.col("bucket").isin(buckets))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def replace_buckets(self, name: str, derived: DataFrame, key: Column, buckets: list[int]) -> None:
-        """Overwrite the touched bucket partitions of a derived table.
+def run_to_end(states: DataFrame, root: str, name: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+    """Run a streaming aggregation until its input is used up.
 
-        A touched bucket that now derives no rows gets one placeholder row
-        (``_live`` false), so the dynamic overwrite still clears its old rows.
-        """
-        out = derived.withColumn("bucket", bucket_of(key, self.buckets))
-        present = out.withColumn("_live", F.lit(True))
-        empty = (
-            self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
-            .join(present.select("bucket").distinct(), "bucket", "left_anti")
-        )
-        filler = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in derived.schema.fields], "bucket").withColumn(
-            "_live", F.lit(False)
-        )
-        (
-            present.unionByName(filler)
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path(f"derived/{name}"))
-        )
+    ``outputs`` turns the changed states of a batch into the tables to store.
+    """
 
-    def derived(self, name: str, schema) -> DataFrame:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         try:
-            df = self.spark.read.parquet(self.path(f"derived/{name}"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.filter(F.col("_live")).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            for table, rows in outputs(batch).items():
+                rows.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    query = (
+        states.writeStream.outputMode("update")
+        .foreachBatch(store)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .queryName(name)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def stored(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """All rows that the batches stored, with their ``batch_id``; none before the first batch."""
+    schema = f"{schema}, batch_id bigint"
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/{table}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def current(rows: DataFrame, key: str) -> DataFrame:
+    """The newest row of each key."""
+    values = [c for c in rows.columns if c not in (key, "batch_id")]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("state"))
+    return newest.select(key, "state.*")

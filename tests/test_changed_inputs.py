@@ -1,8 +1,12 @@
 """Jobs over inputs that change: replaced files, late files, empty tables and CSV exports."""
 
+import os
 import shutil
+from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +15,7 @@ from bazaarlens.operators.stats import chi_square_independence
 from bazaarlens.plans import jobs
 from bazaarlens.sources.ingest import ingest
 from bazaarlens.sources.schemas import TABLES
+from bazaarlens.sources.store import lasting_dir
 
 from .conftest import sample_dir
 
@@ -46,14 +51,70 @@ def test_replaced_file_changes_the_answer_and_state_goes_on(spark, folder):
     assert base == {p[0]: (p[3], p[4]) for p in people}
 
 
+def rows_of(df):
+    return sorted(map(str, df.collect()))
+
+
+def generations(spark, folder, name):
+    """Folders that hold the state of a stream, one for each time it started over."""
+    root = lasting_dir(spark, str(folder), f"streams/{name}").removeprefix("file:")
+    return sorted(p for p in Path(root).iterdir() if p.name != "ledger")
+
+
+STREAMS = {
+    "payment_validation": jobs.stream_payment_validation,
+    "timeline_quarantine": jobs.stream_timeline_quarantine,
+    "daily_revenue": jobs.stream_daily_revenue,
+    "abt_refresh": jobs.stream_abt_refresh,
+    "cohort_counts": jobs.stream_cohort_counts,
+    "category_pairs": jobs.stream_category_pairs,
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_starts_over_when_an_export_is_replaced(spark, folder, name):
+    streamed = ["shop_orders", "order_payments", "order_items"]
+    for table in streamed:
+        halves(folder, table)
+    part = rows_of(STREAMS[name](spark, str(folder)))
+    for table in streamed:
+        shutil.copyfile(f"{sample_dir('sf0.001')}/{table}.parquet", folder / f"{table}.parquet" / "part-0.parquet")
+    whole = rows_of(STREAMS[name](spark, str(folder)))
+    assert whole != part and whole == rows_of(STREAMS[name](spark, sample_dir("sf0.001")))
+    assert len(generations(spark, folder, name)) == 2
+
+
+def test_stream_starts_over_when_the_files_have_new_names(spark, folder):
+    whole = rows_of(jobs.stream_daily_revenue(spark, str(folder)))
+    for table in ("shop_orders", "order_payments"):
+        (folder / f"{table}.parquet" / "part-0.parquet").rename(folder / f"{table}.parquet" / "part-new.parquet")
+    assert rows_of(jobs.stream_daily_revenue(spark, str(folder))) == whole
+
+
 def test_stream_continues_when_a_file_arrives(spark, folder):
+    """A small late file adds a batch with its own orders only, however old the file is."""
     rest, path = halves(folder, "order_payments")
-    root = jobs._stream_root(spark, str(folder), "payment_validation")
-    jobs.stream_payment_validation(spark, str(folder)).collect()
-    pq.write_table(rest, path / "part-1.parquet")
-    assert jobs._stream_root(spark, str(folder), "payment_validation") == root
-    grown = sorted(map(str, jobs.stream_payment_validation(spark, str(folder)).collect()))
-    assert grown == sorted(map(str, jobs.stream_payment_validation(spark, sample_dir("sf0.001")).collect()))
+    jobs.stream_daily_revenue(spark, str(folder)).collect()
+    pq.write_table(rest.slice(0, 5), path / "part-1.parquet")
+    os.utime(path / "part-1.parquet", (10**9, 10**9))
+    jobs.stream_daily_revenue(spark, str(folder)).collect()
+    (state,) = generations(spark, folder, "daily_revenue")
+    last = max((state / "orders").iterdir(), key=lambda p: int(p.name.partition("=")[2] or -1))
+    assert pq.read_table(last).num_rows == len(set(rest.slice(0, 5)["order_id"].to_pylist()))
+    pq.write_table(rest.slice(5), path / "part-2.parquet")
+    assert rows_of(jobs.stream_daily_revenue(spark, str(folder))) == rows_of(jobs.stream_daily_revenue(spark, sample_dir("sf0.001")))
+    assert len(generations(spark, folder, "daily_revenue")) == 1
+
+
+def test_base_table_from_a_stream_keeps_microseconds(spark, folder):
+    path = folder / "shop_orders.parquet" / "part-0.parquet"
+    table = pq.read_table(path)
+    at = table.column_names.index("order_purchase_timestamp")
+    shifted = pc.add(table.column(at).cast("timestamp[us]"), pa.scalar(123, pa.duration("us")))
+    pq.write_table(table.set_column(at, "order_purchase_timestamp", shifted), path)
+    streamed = jobs.stream_abt_refresh(spark, str(folder))
+    assert rows_of(streamed) == rows_of(jobs.build_order_item_abt(spark, str(folder)).select(streamed.columns))
+    assert {r[0].microsecond % 1000 for r in streamed.select("purchase_dt").collect()} == {123}
 
 
 def test_empty_tables(spark, folder):

@@ -105,7 +105,7 @@ def test_timeline_quarantine_stream(spark, fresh_landing, tmp_path):
 def test_daily_revenue_stream(spark, fresh_landing, tmp_path):
     def job(d, root):
         return refresh.daily_revenue_stream(
-            spark, stream_table(spark, d, "shop_orders", 1), stream_table(spark, d, "order_payments", 1), root, buckets=8
+            spark, stream_table(spark, d, "shop_orders", 1), stream_table(spark, d, "order_payments", 1), root
         )
 
     got = run_twice(fresh_landing, job, tmp_path)
@@ -133,7 +133,6 @@ def test_abt_refresh_stream(spark, fresh_landing, tmp_path):
             read_table(spark, full, "buyers"),
             read_table(spark, full, "products"),
             root,
-            buckets=8,
         )
 
     got = run_twice(fresh_landing, job, tmp_path)
@@ -148,7 +147,7 @@ def test_cohort_counts_stream(spark, fresh_landing, tmp_path):
     full = str(fresh_landing / "full")
 
     def job(d, root):
-        return refresh.cohort_counts_stream(spark, stream_table(spark, d, "shop_orders", 1), read_table(spark, full, "buyers"), root, buckets=8)
+        return refresh.cohort_counts_stream(spark, stream_table(spark, d, "shop_orders", 1), read_table(spark, full, "buyers"), root)
 
     got = run_twice(fresh_landing, job, tmp_path)
     from bazaarlens.functions.time import month_start
@@ -164,7 +163,7 @@ def test_category_pairs_stream(spark, fresh_landing, tmp_path):
     full = str(fresh_landing / "full")
 
     def job(d, root):
-        return refresh.category_pairs_stream(spark, stream_table(spark, d, "order_items", 1), read_table(spark, full, "products"), root, buckets=8)
+        return refresh.category_pairs_stream(spark, stream_table(spark, d, "order_items", 1), read_table(spark, full, "products"), root)
 
     got = run_twice(fresh_landing, job, tmp_path)
     lines = read_table(spark, full, "order_items").join(read_table(spark, full, "products"), "product_id")
