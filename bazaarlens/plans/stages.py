@@ -41,10 +41,11 @@ ABT_SCHEMA = T.StructType(
 class Pipeline:
     """Lazy handles on every stage output of one input folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: StageStore | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, store: StageStore | None = None, raw=None):
+        """``raw`` gives the raw tables as attributes, if they are not the Parquet files in ``data_dir``."""
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = Tables(spark, data_dir)
+        self.raw = raw or Tables(spark, data_dir)
         self._store = store
 
     @property

@@ -6,8 +6,9 @@ takes the newest marker, so an output that was half-written when a job stopped
 is never taken as finished, and a rerun simply writes a new version. Markers
 are appended, never rewritten, which also makes concurrent writers safe.
 
-The store root is keyed by a fingerprint of the input files and of the library
-source, so a store built from other inputs or by other code is never read back.
+Each marker carries a fingerprint of the input files and of the library source,
+so an output built from other inputs or by other code is never taken as current.
+It stays readable as the output before.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from ..session import work_dir
 from .schemas import TABLES
 from .tables import table_path
 
-MARKER_SCHEMA = "name string, path string, n_rows bigint, written_at timestamp_ntz, token string, columns string"
+MARKER_SCHEMA = "name string, path string, n_rows bigint, written_at timestamp_ntz, token string, columns string, inputs string"
 # Raise when stored stream or merge state can no longer be read by this code.
 STATE_VERSION = 2
 
@@ -44,26 +45,26 @@ def code_fingerprint() -> str:
     return h.hexdigest()[:12]
 
 
-def files_of(spark: SparkSession, data_dir: str, tables: list[str]) -> DataFrame:
+def files_of(spark: SparkSession, data_dir: str, tables: list[str], suffix: str = "parquet") -> DataFrame:
     """Path, size and modification time of every file the tables consist of."""
     listings = [spark.createDataFrame([], "path string, length bigint, modificationTime timestamp")]
     for name in tables:
         try:
-            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name, suffix))
         except AnalysisException:
             continue
         listings.append(files.select("path", "length", "modificationTime"))
     return reduce(DataFrame.union, listings)
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> str:
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str] | None = None, suffix: str = "parquet") -> str:
     """Hash of the library version, the data folder and the files its tables consist of.
 
     Path, size and modification time of every file count, so a file replaced in
     place changes it. The listing is summed up by tasks; one row returns.
     """
     one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    found = files_of(spark, data_dir, tables or TABLES).agg(F.count(F.lit(1)), F.sum(one)).first()
+    found = files_of(spark, data_dir, tables or TABLES, suffix).agg(F.count(F.lit(1)), F.sum(one)).first()
     return hashlib.sha1(repr((code_fingerprint(), data_dir.rstrip("/"), str(found[0]), str(found[1]))).encode()).hexdigest()[:16]
 
 
@@ -78,24 +79,39 @@ def lasting_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 class StageStore:
-    """Versioned, marker-committed outputs below one root folder."""
+    """Versioned, marker-committed outputs below one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    An output is current when it was built from ``inputs``, a fingerprint. Newer
+    versions replace older ones for every reader; files of older versions stay, as
+    someone may still read them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, inputs: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.inputs = inputs
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str) -> "StageStore":
-        return cls(spark, work_dir(spark, "store", input_fingerprint(spark, data_dir)))
+        """A store of its own for these files, below the shared work folder."""
+        inputs = input_fingerprint(spark, data_dir)
+        return cls(spark, work_dir(spark, "store", inputs), inputs)
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, out_dir: str, data_dir: str, suffix: str = "parquet") -> "StageStore":
+        """The store in a folder that the caller names, for the files that ``data_dir`` holds now."""
+        return cls(spark, out_dir, input_fingerprint(spark, data_dir, suffix=suffix))
 
     def _marker_dir(self, name: str) -> str:
         return f"{self.root}/_markers/{name}"
 
-    def marker(self, name: str):
-        """The newest completion marker of an output, or None."""
+    def marker(self, name: str, before: bool = False):
+        """The newest completion marker of the current output, or of the one ``before`` it; None without one."""
+        current = F.col("inputs") == self.inputs
         try:
             rows = (
-                self.spark.read.parquet(self._marker_dir(name))
+                self.spark.read.schema(MARKER_SCHEMA).parquet(self._marker_dir(name))
+                .filter(~current if before else current)
                 .orderBy(F.col("written_at").desc(), F.col("token").desc())
                 .limit(1)
                 .collect()
@@ -107,8 +123,9 @@ class StageStore:
     def is_done(self, name: str) -> bool:
         return self.marker(name) is not None
 
-    def read(self, name: str) -> DataFrame | None:
-        m = self.marker(name)
+    def read(self, name: str, before: bool = False) -> DataFrame | None:
+        """The current output, or the newest one built from other inputs."""
+        m = self.marker(name, before)
         if m is None:
             return None
         return self._open(m["path"], T.StructType.fromJson(json.loads(m["columns"])))
@@ -123,7 +140,7 @@ class StageStore:
 
     def _commit(self, name: str, path: str, n_rows: int, token: str, columns: str) -> None:
         marker = self.spark.createDataFrame(
-            [(name, path, n_rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), token, columns)],
+            [(name, path, n_rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), token, columns, self.inputs)],
             MARKER_SCHEMA,
         )
         marker.coalesce(1).write.mode("append").parquet(self._marker_dir(name))

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from .schemas import SCHEMAS
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, suffix: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{suffix}"
 
 
 def conform(df: DataFrame, name: str, nan_to_null: bool = True) -> DataFrame:
@@ -70,21 +70,28 @@ CSV_NA_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
+# Stands for an empty unquoted field while a file is parsed, to tell it from a quoted one.
+NO_VALUE = "\u0001"
 
-def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
+
+def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True, na_tokens: list[str] = CSV_NA_TOKENS) -> DataFrame:
     """A raw table from CSV export files, typed as declared.
 
     Every column is read as text first, missing-value tokens become null, then
     each column is cast to its declared type; under ANSI mode a malformed time
     or number fails the read instead of silently becoming null. Text keeps its
-    case and white space as stored.
+    case and white space as stored. Without ``na_tokens`` only an empty field
+    that is not quoted is null, so that a city named "None" stays one.
+
+    Quoted text may hold line breaks, so a file is read by one task; write large
+    exports as many files.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in SCHEMAS[name].fields])
     raw = (
         spark.read.schema(text_schema)
         .option("header", header)
         .option("mode", "FAILFAST")
-        .option("nullValue", None)
+        .option("nullValue", NO_VALUE)
         .option("emptyValue", "")
         .option("escape", '"')
         .option("multiLine", True)
@@ -92,7 +99,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = Tru
     )
     cols = []
     for f in SCHEMAS[name].fields:
-        c = F.when(F.col(f.name).isin(CSV_NA_TOKENS), F.lit(None)).otherwise(F.col(f.name))
+        c = F.when(F.col(f.name).isin(na_tokens), F.lit(None)).otherwise(F.col(f.name)) if na_tokens else F.col(f.name)
         if isinstance(f.dataType, T.IntegerType):
             # Exports of integer columns holding nulls write whole numbers as "12.0".
             c = c.cast("double")
