@@ -142,8 +142,11 @@ def importances(model) -> list[tuple[str, float]]:
 def cross_validated_auc(dataset: DataFrame, folds: int = 5, seed: int = 42, parallel: int = 5) -> list[tuple[int, int, float | None]]:
     """Train on all folds but one, score the held-out fold, for every fold.
 
-    Fold fits are independent Spark jobs and run ``parallel`` at a time.
+    Fold fits are independent Spark jobs and run ``parallel`` at a time. Without
+    persons every fold is empty and its AUC null.
     """
+    if dataset.isEmpty():
+        return [(fold, 0, None) for fold in range(1, folds + 1)]
     assigned = dataset.join(churn_folds(dataset, folds, seed), "customer_unique_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(fold: int):

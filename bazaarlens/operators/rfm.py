@@ -211,6 +211,10 @@ def pareto_share(rfm: DataFrame, top_pct: float = 3.0) -> DataFrame:
 
 # ---------------------------------------------------------------- k-means
 
+SEGMENT_COLUMNS = ["customer_unique_id", "recency", "frequency", "monetary", "segment", "is_churn"]
+CENTROID_SCHEMA = "cluster int, recency double, frequency double, monetary double, r_z double, f_z double, m_z double"
+
+
 def feature_vectors(scaled: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled)
 
@@ -239,9 +243,7 @@ def kmeans_segments(rfm: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42
     model = fit_kmeans(vectors, k, n_init, seed, max_iter)
     clusters = model.transform(vectors).select("customer_unique_id", F.col("cluster").cast("int").alias("cluster"))
     assigned = rfm.join(clusters, "customer_unique_id")
-    segmented = with_segments(assigned).select(
-        "customer_unique_id", "recency", "frequency", "monetary", "segment", "is_churn"
-    )
+    segmented = with_segments(assigned).select(*SEGMENT_COLUMNS)
     return segmented, model, vectors
 
 

@@ -37,6 +37,8 @@ ABT_SCHEMA = T.StructType(
     ]
 )
 
+IMPORTANCE_SCHEMA = "rank int, feature string, importance double"
+
 
 class Pipeline:
     """Lazy handles on every stage output of one input folder."""
@@ -143,10 +145,15 @@ class Pipeline:
 
     # ------------------------------------------------------------ stage 3
     def run_rfm_segments(self, k: int = 4, n_init: int = 10, seed: int = 42, sweep_max_k: int = 8, budget_sec: float = 60.0):
-        """k-means segments (stored) and the k sweep report (stored)."""
+        """k-means segments, their centres and the k sweep report, all stored; without persons, all are empty."""
         from ..operators import rfm, segmentation
 
         base = self.rfm_base()
+        if base.isEmpty():
+            self.store.write("kmeans_centers", self.spark.createDataFrame([], rfm.CENTROID_SCHEMA))
+            segments = self.store.write("rfm_segments", base.withColumn("segment", F.lit("")).select(*rfm.SEGMENT_COLUMNS))
+            self.store.write("k_sweep", self.spark.createDataFrame([], segmentation.SWEEP_SCHEMA))
+            return segments
         segmented, model, vectors = rfm.kmeans_segments(base, k, n_init, seed)
         stored = self.store.write("rfm_segments", segmented)
         self.store.write("kmeans_centers", rfm.centroids_raw(model, base))
@@ -170,10 +177,17 @@ class Pipeline:
         return self.store.get_or_build(f"churn_split_{seed}", lambda: churn.churn_split(self.churn_dataset(), 0.2, seed))
 
     def run_churn(self, seed: int = 42):
-        """Fit on the train persons, score the test persons, store model outputs."""
+        """Fit on the train persons, score the test persons, store model outputs.
+
+        Without persons there is no model: scores and importances are empty and the AUC is null.
+        """
         from ..operators import churn, ranking
 
         data = self.churn_dataset()
+        if data.isEmpty():
+            self.store.write("churn_scores", data.select("customer_unique_id", "is_churn", F.lit(0.0).alias("churn_probability")))
+            self.store.write("churn_importance", self.spark.createDataFrame([], IMPORTANCE_SCHEMA))
+            return None, self.store.write("churn_metrics", self.spark.createDataFrame([(0, 0, None)], "n_train bigint, n_test bigint, auc double"))
         split = self.churn_split(seed)
         assigned = data.join(split.select("customer_unique_id", "is_test"), "customer_unique_id")
         model = churn.train(assigned.filter(~F.col("is_test")))
@@ -181,7 +195,7 @@ class Pipeline:
         scores = self.store.write("churn_scores", churn.score(model, assigned.filter(F.col("is_test"))))
         imp = self.spark.createDataFrame(
             [(i + 1, name, value) for i, (name, value) in enumerate(churn.importances(model))],
-            "rank int, feature string, importance double",
+            IMPORTANCE_SCHEMA,
         )
         self.store.write("churn_importance", imp)
         counts = assigned.agg(

@@ -123,6 +123,28 @@ def test_empty_tables(spark, folder):
         pq.write_table(pq.read_table(part).slice(0, 0), part)
     assert jobs.build_order_item_abt(spark, str(folder)).count() == 0
     assert jobs.month1_retention(spark, str(folder)).count() == 1
+    for job in (jobs.rfm_segmentation, jobs.retarget_sleeping_spenders, jobs.k_sweep, jobs.cluster_centroids, jobs.churn_scores, jobs.churn_importance):
+        assert job(spark, str(folder)).collect() == []
+    assert [tuple(r) for r in jobs.churn_model(spark, str(folder)).collect()] == [(0, 0, None)]
+    assert [tuple(r) for r in jobs.churn_cv_auc(spark, str(folder)).collect()] == [(fold, 0, None) for fold in range(1, 6)]
+    assert [tuple(r) for r in jobs.dashboard_marts(spark, str(folder)).collect()] == [(0, 0.0, 0.0, 0.0)]
+    assert jobs.incremental_rfm_merge(spark, str(folder)).collect() == []
+
+
+def test_only_changed_months_are_merged(spark, folder):
+    state = Path(lasting_dir(spark, str(folder), "person_months").removeprefix("file:"))
+    files = lambda: {p for p in state.rglob("*.parquet") if p.is_file()}
+    people = rows_of(jobs.incremental_rfm_merge(spark, str(folder)))
+    first = files()
+    assert rows_of(jobs.incremental_rfm_merge(spark, str(folder))) == people and files() == first
+    path = folder / "shop_orders.parquet" / "part-0.parquet"
+    orders, kept = pq.read_table(path), jobs.order_features(spark, str(folder)).select("order_id", "purchase_month")
+    gone, month = kept.join(jobs.build_order_item_abt(spark, str(folder)).select("order_id"), "order_id").orderBy("order_id").first()
+    pq.write_table(orders.filter(pc.not_equal(orders["order_id"], gone)), path)
+    assert rows_of(jobs.incremental_rfm_merge(spark, str(folder))) != people
+    assert {p.parent.parent.name for p in files() - first if "/months/" in str(p)} == {f"purchase_month={month}"}
+    base = {r["customer_unique_id"]: (r["frequency"], r["monetary"]) for r in jobs.rfm_base(spark, str(folder)).collect()}
+    assert base == {r[0]: (r[3], r[4]) for r in jobs.incremental_rfm_merge(spark, str(folder)).collect()}
 
 
 def test_csv_export_with_quotes_and_line_breaks_reaches_the_jobs(spark, tmp_path):
