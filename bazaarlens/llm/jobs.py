@@ -91,8 +91,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality; a fifth of the documents is held out of the fit."""
     docs = documents(spark, data_dir)
-    labels = read(spark, data_dir, "labels").select("doc_id", "quality").filter("quality is not null").distinct()
-    model = fit_quality(docs.filter(fold(5) != 0).join(labels, "doc_id"))
+    model = fit_quality(docs.filter(fold(5) != 0), labels=read(spark, data_dir, "labels"))
     scored = score_quality(docs, model)
     return scored.select(
         "doc_id", (fold(5) == 0).alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.chunks import with_columns
-from bazaarlens.llm.samples import labelled_sample
+from bazaarlens.llm.samples import labelled_keys, labelled_sample
 
 DIMENSIONS = 4096
 ROWS = 512
@@ -83,7 +83,7 @@ def similarity_limits(sizes: np.ndarray, near: np.ndarray) -> tuple[np.ndarray,
 def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 600) -> LanguageModel:
     """Fit on up to ``per_language`` distinct texts of each language; null texts and labels stay out.
 
-    Raises ``ValueError`` where no labelled text is left.
+    Without any labelled text the model knows no language.
     """
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +93,10 @@ def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", p
                 counts = trigram_counts(part.column(1).to_pylist()).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([c.tobytes() for c in counts], pa.binary())], names=["lang", "counts"])
 
-    rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).filter("text is not null")
-    sample = labelled_sample(rows, "lang", "text", per_language).mapInArrow(vectors, "lang string, counts binary").toArrow()
+    keys = labelled_keys(labelled, lang, text).select(F.col("label").cast("string").alias("label"), "key")
+    sample = labelled_sample(labelled, keys, text, per_language).select("label", "text").mapInArrow(vectors, "lang string, counts binary").toArrow()
     if not sample.num_rows:
-        raise ValueError("no labelled texts to learn from")
+        return LanguageModel([UNKNOWN], np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), np.zeros(1, int), [(np.zeros(1), np.zeros(1))])
     names = np.array(sample.column("lang").to_pylist())
     counts = np.stack([np.frombuffer(x.as_buffer(), np.float16) for x in sample.column("counts")]).astype(np.float32)
     order = np.lexsort((counts.sum(1), names))
@@ -120,7 +120,9 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
     nearest centroid, 0 to 1) and ``lang_rejected``; they replace input columns of
     the same names. A text that is null or has no letter is ``und``, with score 0,
     and rejected. A rejected text that has letters keeps its nearest language in
-    ``lang_pred``. Ties go to the language first in the alphabet.
+    ``lang_pred``. Ties go to the language first in the alphabet. A model that knows
+    no language names all texts ``und``, with score 0, and rejects only those without
+    letters.
     """
     added = ["lang_pred", "lang_score", "lang_rejected"]
     schema = with_columns(df.schema, "lang_pred string, lang_score double, lang_rejected boolean")

@@ -11,50 +11,62 @@ in part, in a fresh random order each time, in blocks of the final order.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STEPS = 60
+from bazaarlens.llm.chunks import reliable
+
+SECTIONS = 32
+ROUNDS = 6
 SLOTS = 1 << 20
 BROADCAST_SOURCES = 100_000
 
 
-def tempered(tokens: dict, exponent: float) -> dict:
-    """Source weights: token shares to the power of ``exponent``, normalised."""
-    top = max(tokens.values())
-    raised = {k: (v / top) ** exponent for k, v in tokens.items()}
-    total = sum(raised.values())
-    return {k: v / total for k, v in raised.items()}
-
-
-def epochs(tokens: dict, exponent: float) -> dict:
-    """How often each source is passed through, if the least repeated one is passed once."""
-    weights = tempered(tokens, exponent)
-    per_token = {k: weights[k] / tokens[k] for k in tokens}
-    least = min(per_token.values())
-    return {k: v / least for k, v in per_token.items()}
+def solve_exponent(too_even: Callable[[list[float]], list[bool]]) -> float:
+    """Smallest exponent in [0, 1] that is not too even.
 
+    Bisection with many points at once: ``too_even`` judges a list of exponents, so
+    that one pass over the sources narrows the interval by more than half.
+    """
+    low, high = 0.0, 1.0
+    if not too_even([low])[0]:
+        return low
+    for _ in range(ROUNDS):
+        tried = [low + (high - low) * i / SECTIONS for i in range(1, SECTIONS)]
+        passed = sum(too_even(tried))
+        low, high = [low, *tried][passed], [*tried, high][passed]
+    return high
 
-def entropy(weights: dict) -> float:
-    return -sum(w * math.log(w) for w in weights.values() if w > 0)
 
+def entropies(sizes: DataFrame, top: int, exponents: list[float]) -> list[float]:
+    """Entropy (nats) of the source weights under each exponent."""
+    share = F.col("tokens") / F.lit(float(top))
+    sums = [x for e in exponents for x in (F.sum(F.pow(share, F.lit(e))), F.sum(F.pow(share, F.lit(e)) * F.log(share)))]
+    found = sizes.filter("tokens > 0").agg(*(x.alias(str(i)) for i, x in enumerate(sums))).first()
+    return [math.log(total) - e * logs / total for e, total, logs in zip(exponents, found[::2], found[1::2])]
 
-def solve_exponent(tokens: dict, max_epochs: float | None = None, target_entropy: float | None = None) -> float:
-    """Bisect the exponent in [0, 1]; a limit that every exponent meets gives 0."""
 
-    def too_even(exponent: float) -> bool:
-        if target_entropy is not None:
-            return entropy(tempered(tokens, exponent)) > target_entropy
-        return max(epochs(tokens, exponent).values()) > max_epochs
+def mixing_plan(sizes: DataFrame, max_epochs: float | None, target_entropy: float | None) -> DataFrame:
+    """Add to each source how often it is passed through, ``__passes``, and its weight, ``mix_weight``.
 
-    if not too_even(0.0):
-        return 0.0
-    low, high = 0.0, 1.0
-    for _ in range(STEPS):
-        middle = (low + high) / 2
-        low, high = (middle, high) if too_even(middle) else (low, middle)
-    return high
+    A weight is the source's tokens to the power of the exponent, normalised. The
+    largest source is passed once, a smaller one the more often the smaller it is.
+    """
+    least, top = sizes.filter("tokens > 0").agg(F.min("tokens"), F.max("tokens")).first()
+    if top is None:
+        return sizes.withColumn("__passes", F.lit(1.0)).withColumn("mix_weight", F.lit(0.0))
+    if target_entropy is None:
+        exponent = solve_exponent(lambda tried: [(top / least) ** (1 - e) > max_epochs for e in tried])
+    else:
+        exponent = solve_exponent(lambda tried: [found > target_entropy for found in entropies(sizes, top, tried)])
+    share = F.col("tokens") / F.lit(float(top))
+    total = sizes.filter("tokens > 0").agg(F.sum(F.pow(share, F.lit(exponent)))).first()[0]
+    used = F.col("tokens") > 0
+    return sizes.withColumn("__passes", F.when(used, F.pow(share, F.lit(exponent - 1))).otherwise(1.0)).withColumn(
+        "mix_weight", F.when(used, F.pow(share, F.lit(exponent)) / total).otherwise(0.0)
+    )
 
 
 def mix_sources(
@@ -83,18 +95,11 @@ def mix_sources(
     if (max_epochs is None) == (target_entropy is None):
         raise ValueError("give either max_epochs or target_entropy")
     words = F.coalesce(F.size(F.split(F.trim(text), r"\s+")), F.lit(0))
-    sizes = df.groupBy(F.col(source).alias("source")).agg(F.sum(words).alias("tokens")).collect()
-    tokens = {r["source"]: r["tokens"] for r in sizes if r["tokens"]}
-    passes, weights = {}, {}
-    if tokens:
-        exponent = solve_exponent(tokens, max_epochs, target_entropy)
-        passes, weights = epochs(tokens, exponent), tempered(tokens, exponent)
-    table = [(r["source"], float(passes.get(r["source"], 1.0)), float(weights.get(r["source"], 0.0))) for r in sizes]
-    kind = df.schema[source].dataType.simpleString()
-    plan = df.sparkSession.createDataFrame(table, f"__source {kind}, __passes double, mix_weight double")
+    sizes = reliable(df.groupBy(F.col(source).alias("__source")).agg(F.sum(words).alias("tokens")))
+    plan = mixing_plan(sizes, max_epochs, target_entropy).drop("tokens")
     rows = df.drop("mix_epoch", "mix_weight", "mix_order")
     names = [c for c in rows.columns]
-    if len(table) <= BROADCAST_SOURCES:
+    if sizes.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
     joined = rows.join(plan, F.col(source).eqNullSafe(F.col("__source")))
     key = [F.lit(seed), *(F.col(f.name) for f in rows.schema if "map<" not in f.dataType.simpleString())]

@@ -10,21 +10,23 @@ dictionary has seen.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.chunks import with_columns
-from bazaarlens.llm.samples import labelled_sample
+from bazaarlens.llm.chunks import reliable, with_columns
+from bazaarlens.llm.samples import labelled_keys, labelled_sample
 
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 2048
-SAMPLE_CHARS = 16 << 10
+BLOCKS_PER_TEXT = 8
 
 
 @dataclass
@@ -70,10 +72,35 @@ def features(texts: list[str | None], compressors: list[zstandard.ZstdCompressor
     return out
 
 
-def build_dictionary(texts: list[str]) -> bytes | None:
-    """A dictionary of the strings that the blocks of these texts share most; ``None`` where they are too few."""
+def drawn_blocks(texts: DataFrame) -> DataFrame:
+    """Some blocks of each text, drawn by their hashes from all of it: ``label, block``."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label, text in zip(batch.column(0), batch.column(1)):
+                drawn = heapq.nsmallest(BLOCKS_PER_TEXT, blocks(text.as_py().encode()), key=xxhash.xxh3_64_intdigest)
+                yield pa.RecordBatch.from_arrays([pa.array([label.as_py()] * len(drawn), pa.int32()), pa.array(drawn, pa.binary())], names=["label", "block"])
+
+    return texts.select("label", "text").mapInArrow(draw, "label int, block binary")
+
+
+def text_features(texts: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of whole texts, taken in tasks; only these numbers come back."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        for batch in batches:
+            found = features(batch.column(1).to_pylist(), compressors)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.tolist(), pa.list_(pa.float64()))], names=["label", "features"])
+
+    found = texts.select("label", "text").mapInArrow(measure, "label int, features array<double>").orderBy("label", "features").toArrow()
+    return np.array(found.column("features").to_pylist()).reshape(-1, 4), found.column("label").to_numpy()
+
+
+def build_dictionary(samples: list[bytes]) -> bytes | None:
+    """A dictionary of the strings that these blocks share most; ``None`` where they are too few."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [b for t in texts for b in blocks(t.encode())]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
         return None
 
@@ -89,29 +116,34 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     return w / scale
 
 
-def fit_quality(labelled: DataFrame, label: str = "quality", text: str = "text", per_label: int = 1000) -> QualityModel:
+def fit_quality(
+    df: DataFrame, label: str = "quality", text: str = "text", per_label: int = 1000, labels: DataFrame | None = None, row_id: str = "doc_id"
+) -> QualityModel:
     """Fit on up to ``per_label`` distinct texts of each of the labels 0 and 1.
 
-    Of a sampled text the first ``SAMPLE_CHARS`` characters serve; scoring reads
-    whole texts. Half of the sample builds the dictionaries, the other half fits
-    the curve. Rows with a null text or another label stay out. With too few texts
-    for dictionaries, every score is the share of label 1 (one half without any).
+    Labels are a column of ``df``, or come from ``labels``, joined on ``row_id``
+    without moving the texts. Half of the sample gives the dictionaries, as up to
+    ``BLOCKS_PER_TEXT`` blocks drawn from each whole text; the other half fits the
+    curve, on whole texts. Rows with a null text or another label stay out. With
+    too few texts for dictionaries, every score is the share of label 1 (one half
+    without any).
     """
-    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text")).filter("label in (0, 1) and text is not null")
-    counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    keys = labelled_keys(df, label, text, labels, row_id).select(F.col("label").cast("int").alias("label"), "key").filter("label in (0, 1)")
+    counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in keys.groupBy("label").count().collect()}
     prior = float(np.log((counts[1] + 1) / (counts[0] + 1)))
-    picked = labelled_sample(rows, "label", "text", per_label)
-    picked = picked.select("label", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("place"))
-    sample = sorted(picked.toArrow().to_pylist(), key=lambda r: (r["place"], r["label"]))
-    bad, good = ([r["text"] for r in sample if r["label"] == k] for k in (0, 1))
-    model = QualityModel(build_dictionary(bad[::2]), build_dictionary(good[::2]), np.array([0, 0, 0, prior]))
-    if model.bad is None or model.good is None or min(len(bad), len(good)) < 4:
-        return QualityModel(None, None, model.weights)
-    tried = bad[1::2], good[1::2]
-    y = np.repeat([0.0, 1.0], [len(t) for t in tried])
-    model.weights = fit_logistic(features(tried[0] + tried[1], model.compressors()), y)
+    unknown = QualityModel(None, None, np.array([0, 0, 0, prior]))
+    sample = reliable(labelled_sample(df, keys, text, per_label))
+    drawn = drawn_blocks(sample.filter("key % 2 = 0")).toArrow().to_pylist()
+    bad, good = (build_dictionary(sorted(r["block"] for r in drawn if r["label"] == kind)) for kind in (0, 1))
+    if bad is None or good is None:
+        return unknown
+    model = QualityModel(bad, good, unknown.weights)
+    x, y = text_features(sample.filter("key % 2 <> 0"), model)
+    if min((y == 0).sum(), (y == 1).sum()) < 2:
+        return unknown
+    model.weights = fit_logistic(x, y.astype(float))
     # The sample holds the labels in other shares than the rows do.
-    model.weights[3] += prior - np.log(len(tried[1]) / len(tried[0]))
+    model.weights[3] += prior - np.log((y == 1).sum() / (y == 0).sum())
     return model
 
 

@@ -132,8 +132,8 @@ def join_near_texts(df: DataFrame, id_col: str = "doc_id", text: str = "text", w
 
     Returns all columns of ``df`` and ``n_shingles``, ``component_id`` (the
     smallest id reachable by links, the row's own included) and ``component_row``
-    (one number per component, which is the ``row_number`` of exactly one of its
-    rows); they replace input columns of the same names. Null and blank texts
+    (the ``row_number`` of exactly one row of the component, one that has the
+    smallest id); they replace input columns of the same names. Null and blank texts
     have no shingles and link with nothing. Rows with equal ids are compared like
     any others; a null id counts only where a component has no other.
     """
@@ -193,8 +193,9 @@ def join_near_texts(df: DataFrame, id_col: str = "doc_id", text: str = "text", w
     counted = chunks.join(count_keys(chunks, shared, n, int(np.ceil(np.log2(n))) + 12), "chunk", "left")
     texts = reliable(counted.mapInArrow(describe, "row long, id long, n long, same binary, shared binary, prefix array<long>"))
 
-    # Rows with equal sets share one entry, that of the first row.
-    sets = reliable(texts.filter("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.min("row").alias("row")))
+    # Rows with equal sets share one entry, that of the row with the smallest id.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    sets = reliable(texts.filter("same is not null").groupBy("same").agg(first).select("same", "first.id", "first.row"))
     inner = texts.filter("shared is not null").join(sets.select("row"), "row", "left_semi")
     inner = reliable(inner.select("row", "n", "shared", "prefix"))
     keys = inner.select("row", F.explode("prefix").alias("key"))
@@ -205,10 +206,10 @@ def join_near_texts(df: DataFrame, id_col: str = "doc_id", text: str = "text", w
     links = dealt.groupBy("component", "first", "second").applyInArrow(compare, "a long, b long")
     joined = components(links)
 
-    whole = sets.join(joined.withColumnRenamed("node", "row"), "row", "left").select("same", "id", F.coalesce("component", "row").alias("component"))
+    whole = sets.join(joined.withColumnRenamed("node", "row"), "row", "left").select("same", "id", "row", F.coalesce("component", "row").alias("component"))
     whole = reliable(whole)
-    smallest = reliable(whole.groupBy("component").agg(F.min("id").alias("least")))
-    named = reliable(whole.join(smallest, "component").select("same", "component", "least"))
+    smallest = reliable(whole.groupBy("component").agg(first).select("component", F.col("first.id").alias("least"), F.col("first.row").alias("lead")))
+    named = reliable(whole.join(smallest, "component").select("same", F.col("lead").alias("component"), "least"))
     result = texts.select("row", "id", "n", "same").join(named, "same", "left")
     value = F.struct(
         F.col("n").alias("n_shingles"),

@@ -13,7 +13,7 @@ from bazaarlens.llm.language import fit_languages, identify_languages
 from bazaarlens.llm.mixing import mix_sources
 from bazaarlens.llm.packing import pack, pack_sequences
 from bazaarlens.llm.quality import fit_quality, score_quality
-from bazaarlens.llm.samples import labelled_sample
+from bazaarlens.llm.samples import labelled_keys, labelled_sample
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 SYLLABLES = {"aa": "the ing er on th re", "bb": "der sch ung ein ich", "cc": "eau ou les ment que"}
@@ -81,9 +81,40 @@ def test_mix_spreads_equal_texts(spark):
 
 def test_sample_takes_each_text_once(spark):
     rows = [("aa", f"copied {i % 5}") for i in range(2000)] + [("bb", "same")] * 900 + [("bb", f"text {i}") for i in range(100)]
-    out = labelled_sample(spark.createDataFrame(rows + [(None, "x"), ("aa", None)], "lang string, text string"), "lang", "text", 20).collect()
-    assert sorted(r["text"] for r in out if r["lang"] == "aa") == [f"copied {i}" for i in range(5)]
-    assert len({r["text"] for r in out if r["lang"] == "bb"}) == 20 and len(out) == 25
+    df = spark.createDataFrame(rows + [(None, "x"), ("aa", None)], "lang string, text string")
+    out = labelled_sample(df, labelled_keys(df, "lang", "text"), "text", 20).collect()
+    assert sorted(r["text"] for r in out if r["label"] == "aa") == [f"copied {i}" for i in range(5)]
+    assert len({r["text"] for r in out if r["label"] == "bb"}) == 20 and len(out) == 25
+
+
+def test_sample_has_the_smallest_hashes_of_a_separate_label_table(spark):
+    df = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = df.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("quality")).filter("doc_id < 4000")
+    out = labelled_sample(df, labelled_keys(df, "quality", "text", labels), "text", 100).collect()
+    hashed = df.join(labels, "doc_id").select("quality", F.xxhash64("text")).collect()
+    for label in (0, 1):
+        assert sorted(r["key"] for r in out if r["label"] == label) == sorted(h for q, h in hashed if q == label)[:100]
+
+
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    """Good and bad texts differ only in their second half, far from the start."""
+    pick = random.Random(7)
+    rows = []
+    for i in range(240):
+        end = " ".join(w + pick.choice(["###", "$$$"]) for w in prose(pick, "aa", 4000).split()) if i % 2 else prose(pick, "bb", 4000)
+        rows.append((1 - i % 2, prose(pick, "aa", 4000) + " " + end))
+    model = fit_quality(spark.createDataFrame(rows[:160], "quality int, text string"))
+    out = score_quality(spark.createDataFrame(rows[160:], "quality int, text string"), model).collect()
+    assert np.mean([(r["quality_score"] >= 0.5) == (r["quality"] == 1) for r in out]) > 0.95
+
+
+def test_no_labelled_texts(spark):
+    df = spark.createDataFrame([(1, "some text", None), (2, "12", None)], "doc_id long, text string, lang string")
+    for rows in (df, df.limit(0)):
+        named = identify_languages(df, fit_languages(rows)).collect()
+        assert [(r["lang_pred"], r["lang_score"], r["lang_rejected"]) for r in named] == [("und", 0.0, False), ("und", 0.0, True)]
+        model = fit_quality(rows, labels=df.select("doc_id", F.lit(None).cast("int").alias("quality")))
+        assert {r["quality_score"] for r in score_quality(df, model).collect()} == {0.5}
 
 
 def test_languages_held_out(spark):
