@@ -134,7 +134,7 @@ def fit_quality(
     unknown = QualityModel(None, None, np.array([0, 0, 0, prior]))
     sample = reliable(labelled_sample(df, keys, text, per_label))
     drawn = drawn_blocks(sample.filter("key % 2 = 0")).toArrow().to_pylist()
-    bad, good = (build_dictionary(sorted(r["block"] for r in drawn if r["label"] == kind)) for kind in (0, 1))
+    bad, good = (build_dictionary(sorted((r["block"] for r in drawn if r["label"] == kind), key=xxhash.xxh3_64_intdigest)) for kind in (0, 1))
     if bad is None or good is None:
         return unknown
     model = QualityModel(bad, good, unknown.weights)
