@@ -8,28 +8,32 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import NATURAL_KEYS
 
 
 def repeat_profile(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """n_rows, distinct rows (null = null, NaN = NaN), null keys, key groups, key repeats."""
-    n_rows = df.agg(F.count(F.lit(1))).scalar()
-    n_distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
+    """n_rows, distinct rows (null = null, NaN = NaN), null keys, key groups, key repeats.
+
+    The table is read once: equal rows are counted first, then the distinct rows
+    of each key, then the keys.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = rows.groupBy(*keys).agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__distinct"))
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    n_null_key = df.agg(F.count_if(any_null)).scalar()
-    keyed = df.filter(~any_null)
-    n_keyed = keyed.agg(F.count(F.lit(1))).scalar()
-    n_groups = keyed.select(*keys).distinct().agg(F.count(F.lit(1))).scalar()
-    return df.sparkSession.range(1).select(
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    return per_key.agg(
         F.lit(table).alias("table_name"),
-        n_rows.cast("bigint").alias("n_rows"),
-        n_distinct.cast("bigint").alias("n_distinct_rows"),
-        n_null_key.cast("bigint").alias("n_null_key"),
-        n_groups.cast("bigint").alias("n_key_groups"),
-        (n_keyed - n_groups).cast("bigint").alias("n_key_repeats"),
+        total(F.col("__n")).alias("n_rows"),
+        total(F.col("__distinct")).alias("n_distinct_rows"),
+        total(F.when(any_null, F.col("__n"))).alias("n_null_key"),
+        F.count_if(~any_null).alias("n_key_groups"),
+        total(F.when(~any_null, F.col("__n") - 1)).alias("n_key_repeats"),
     )
 
 

@@ -11,7 +11,9 @@ keep the work spread out:
 * :func:`select_ranks` finds the value at given 0-based ranks within groups by
   radix selection on a BIGINT key: each pass counts rows per 16-bit digit
   (partially aggregated, so a hot group costs one row per digit per task) and
-  narrows to the digit holding the rank. At most four passes for 64 bits.
+  narrows to the digit holding the rank. Only these counts meet the wanted ranks;
+  rows are joined from the second pass on, to keep those that share the digits
+  found so far. At most four passes for 64 bits.
 * :func:`rank_auc` is the Mann-Whitney statistic from per-score class counts.
 """
 
@@ -91,25 +93,23 @@ def select_ranks(
         data.unpersist()
         return targets.select(*groups, "tid", F.lit(None).cast("bigint").alias(value)).limit(0)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    bits = max(1, (hi - lo).bit_length())
-    passes = -(-bits // DIGIT_BITS)
-    keys = [*groups, "_g"]
-    shifted = data.select(*groups, F.lit(0).alias("_g"), (F.col("_v") - F.lit(lo)).alias("_u"))
-    state = targets.select(
-        *groups, F.lit(0).alias("_g"), "tid", F.col("k").cast("bigint").alias("_k"), F.lit(0).cast("bigint").alias("_prefix")
-    )
+    passes = -(-max(1, (hi - lo).bit_length()) // DIGIT_BITS)
+    keys = [*groups, "_prefix"]
+    shifted = data.select(*groups, (F.col("_v") - F.lit(lo)).alias("_u"))
+    state = targets.select(*groups, "tid", F.col("k").cast("bigint").alias("_k"), F.lit(0).cast("bigint").alias("_prefix"))
     for p in range(passes - 1, -1, -1):
         shift = p * DIGIT_BITS
-        cand = shifted.join(state if groups else F.broadcast(state), keys)
-        if p < passes - 1:
-            cand = cand.filter(F.shiftright(F.col("_u"), shift + DIGIT_BITS) == F.col("_prefix"))
-        hist = cand.groupBy(*keys, "tid", "_prefix", "_k", F.shiftright("_u", shift).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1)).alias("_d")).agg(
-            F.count(F.lit(1)).alias("_cnt")
-        )
-        w = Window.partitionBy(*keys, "tid").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+        if p == passes - 1:
+            cand = shifted.withColumn("_prefix", F.lit(0).cast("bigint"))
+        else:
+            cand = shifted.withColumn("_prefix", F.shiftright("_u", shift + DIGIT_BITS))
+            cand = cand.join(state.select(*keys).distinct(), keys, "left_semi")
+        digit = F.shiftright("_u", shift).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
+        hist = cand.groupBy(*keys, digit.alias("_d")).agg(F.count(F.lit(1)).alias("_cnt"))
+        w = Window.partitionBy(*keys).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
         hist = hist.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-        state = hist.filter((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_cnt"))).select(
-            *keys,
+        state = hist.join(state, keys).filter((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_cnt"))).select(
+            *groups,
             "tid",
             (F.col("_k") - F.col("_before")).alias("_k"),
             (F.shiftleft(F.col("_prefix"), DIGIT_BITS) + F.col("_d")).alias("_prefix"),
