@@ -5,7 +5,9 @@ shifted at random and laid along a Hilbert curve, which gives one ordering per s
 Every ordering is cut into key ranges of equal size; a query looks at the range it
 falls into and its neighbours on both sides. Rows that share a key can fill several
 ranges; they are spread over these, and a query that reaches one looks at all of
-them. What the orderings find is merged, measured exactly and ranked.
+them. A row that comes into reach in several orderings is measured in the first of
+them only, so a query never measures more rows than there are. What the orderings
+find is merged and ranked.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from bazaarlens.llm.vectors import as_doubles, directions, matrix, usable
 AXES = 6
 BITS = 8
 RANGE_ROWS = 4096
+QUERY_ROWS = 65_536
 LEAST_RANGES = 25
 
 
@@ -44,6 +47,16 @@ def visits(bounds: np.ndarray, reach: int) -> np.ndarray:
     return np.stack([first, last, low, np.where(wide[after], last[after], last[end])], 1)
 
 
+def newly_met(places: np.ndarray, low: np.ndarray, high: np.ndarray, ordering: int) -> np.ndarray:
+    """Rows that a query did not meet in an ordering before this one.
+
+    ``places`` holds the range of each row in every ordering, ``low`` and ``high``
+    the first and last range that the query visits there.
+    """
+    before = places[:, :ordering]
+    return np.flatnonzero(~((before >= low[:ordering]) & (before <= high[:ordering])).any(1))
+
+
 def nearest(
     df: DataFrame,
     is_query,
@@ -65,12 +78,15 @@ def nearest(
     are null, zero or hold null or non-finite components, take no part. Equal
     vectors are one entry with their smallest ids, enough of them to fill any
     answer. Repeated queries answer once. All vectors must have one length.
+
+    Queries are dealt to blocks of about ``QUERY_ROWS``, so that no task holds more
+    of them, however many visit a range.
     """
     rows = df.filter(usable(vector) & F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).alias("id"), as_doubles(df, vector).alias("vector"), is_query.alias("asks")).distinct()
     rows = reliable(rows)
     first = rows.select(F.size("vector")).first()
-    n = rows.count()
+    n, n_asked = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     if first is None:
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score"))
     ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).filter(F.col("place") <= k + 1)
@@ -111,23 +127,28 @@ def nearest(
 
     marked = placed.withColumn("mark", F.xxhash64("ids"))
     located = reliable(marked.mapInArrow(locate, "vector array<double>, ids array<long>, ranges array<int>, low array<int>, high array<int>"))
-    stored = located.select(F.posexplode("ranges").alias("ordering", "range"), "vector", "ids")
+    blocks = max(1, ceil(n_asked / QUERY_ROWS))
+    stored = located.select(F.posexplode("ranges").alias("ordering", "range"), "vector", "ids", "ranges")
+    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = rows.filter("asks").select("id", "vector").join(located.select("vector", "low", "high"), "vector")
-    asked = asked.select("id", "vector", F.posexplode(F.arrays_zip("low", "high")).alias("ordering", "visit"))
-    asked = asked.select("id", "vector", "ordering", F.explode(F.sequence("visit.low", "visit.high")).alias("range"))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    asked = asked.select("*", F.posexplode(F.arrays_zip("low", "high")).alias("ordering", "visit"))
+    asked = asked.select("id", "vector", "low", "high", "block", "ordering", F.explode(F.sequence("visit.low", "visit.high")).alias("range"))
 
     def measure(queries: pa.Table, stored: pa.Table) -> pa.Table:
         out = []
         if queries.num_rows and stored.num_rows:
             points, ids = matrix(stored.column("vector")), stored.column("ids").to_pylist()
             norms, least = (points**2).sum(1), np.array([own[0] for own in ids])
-            for query, own in zip(queries.column("id").to_pylist(), matrix(queries.column("vector"))):
-                rough = norms - 2 * (points @ own)
-                # Rounding moves a rough distance by less than this, so no row that may be among the nearest goes.
-                margin = np.finfo(float).eps * 2 * (len(own) + 4) * (norms + own @ own)
-                some = np.arange(len(rough))
-                if len(rough) > k + 1:
-                    some = np.flatnonzero(rough - margin <= np.partition(rough + margin, k)[k])
+            places, ordering = matrix(stored.column("ranges")), queries.column("ordering")[0].as_py()
+            visited = matrix(queries.column("low")), matrix(queries.column("high"))
+            for query, own, low, high in zip(queries.column("id").to_pylist(), matrix(queries.column("vector")), *visited):
+                some = newly_met(places, low, high, ordering)
+                if len(some) > k + 1:
+                    rough = norms[some] - 2 * (points[some] @ own)
+                    # Rounding moves a rough distance by less than this, so no row that may be among the nearest goes.
+                    margin = np.finfo(float).eps * 2 * (len(own) + 4) * (norms[some] + own @ own)
+                    some = some[rough - margin <= np.partition(rough + margin, k)[k]]
                 exact = np.sqrt(((points[some] - own) ** 2).sum(1))
                 first = np.lexsort((least[some], exact))[: k + 1]
                 near = sorted((d, i) for d, row in zip(exact[first].tolist(), some[first].tolist()) for i in ids[row] if i != query)
@@ -135,7 +156,7 @@ def nearest(
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "id", "score"])
 
-    where = ["ordering", "range"]
+    where = ["ordering", "range", "block"]
     found = asked.groupBy(*where).cogroup(stored.groupBy(*where)).applyInArrow(measure, "query_id long, id long, score double").distinct()
     best = Window.partitionBy("query_id").orderBy("score", "id")
     top = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)

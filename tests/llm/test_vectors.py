@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from bazaarlens.llm.hilbert import hilbert_keys
 from bazaarlens.llm.near_vectors import group_near_vectors
-from bazaarlens.llm.neighbours import nearest, visits
+from bazaarlens.llm import neighbours
+from bazaarlens.llm.neighbours import nearest, newly_met, visits
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string"
 
@@ -104,3 +105,21 @@ def test_groups(spark, vectors):
         assert (out[v[0]]["n_links"], out[v[0]]["component_id"], out[v[0]]["kept"]) == (n, c, c == v[0])
     assert all(out[i]["n_links"] == 0 and out[i]["kept"] for i in range(1, 7))
     assert group_near_vectors(df.limit(0)).count() == 0
+
+
+def test_rows_are_measured_in_one_ordering_only():
+    pick = np.random.default_rng(6)
+    places = pick.integers(0, 25, (500, 10))
+    low = pick.integers(0, 20, 10)
+    high = low + 4
+    met = [newly_met(places, low, high, t) for t in range(10)]
+    measured = [i for t, rows in enumerate(met) for i in rows.tolist() if low[t] <= places[i, t] <= high[t]]
+    in_reach = ((places >= low) & (places <= high)).any(1)
+    assert sorted(measured) == np.flatnonzero(in_reach).tolist()
+
+
+def test_blocks_of_queries_change_nothing(spark, vectors, monkeypatch):
+    df = spark.createDataFrame(vectors, SCHEMA)
+    whole = sorted(map(tuple, nearest(df, F.col("vec_id") % 10 == 0).collect()))
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 7)
+    assert whole and sorted(map(tuple, nearest(df, F.col("vec_id") % 10 == 0).collect())) == whole
