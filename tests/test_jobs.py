@@ -48,6 +48,23 @@ def test_welch_matches_direct_formulas(spark, data):
     assert math.isclose(got["p_value"], t_pdf_tail(t, dof), rel_tol=1e-4, abs_tol=1e-7)
 
 
+def test_winsorized_welch_matches_clipped_values(spark, data):
+    got = jobs.welch_card_boleto_winsorized(spark, data).collect()[0]
+    low, high = np.percentile(valid_values(spark, data), [1, 99])
+    a, b = (np.clip(valid_values(spark, data, kind), low, high) for kind in ("credit_card", "boleto"))
+    t = (a.mean() - b.mean()) / math.sqrt(a.var(ddof=1) / len(a) + b.var(ddof=1) / len(b))
+    assert (got["n1"], got["n2"]) == (len(a), len(b))
+    assert math.isclose(got["t"], t, rel_tol=1e-9)
+
+
+def test_top_category_pairs_have_the_highest_counts(spark, data):
+    found = sorted(jobs.approx_top_category_pairs(spark, data).collect(), key=lambda r: r["rank"])
+    exact = {(r[0], r[1]): r[2] for r in jobs.category_basket(spark, data).collect()}
+    assert [r["rank"] for r in found] == list(range(1, min(10, len(exact)) + 1))
+    assert [r["n_est"] for r in found] == sorted(exact.values(), reverse=True)[:10]
+    assert all(exact[r["category_a"], r["category_b"]] == r["n_est"] for r in found)
+
+
 def test_chi_square_matches_a_dense_table(spark, data):
     got = jobs.chi2_type_state(spark, data).collect()[0]
     p = Pipeline(spark, data)
