@@ -95,12 +95,11 @@ def pair_lift(lines: DataFrame) -> DataFrame:
     )
 
 
-def cross_sell(lines: DataFrame, k: int = 10) -> DataFrame:
-    """For each product, the ``k`` products of other categories most often in the same order.
+def product_pairs(lines: DataFrame) -> DataFrame:
+    """``product_id, partner_id, n_orders``: products of different categories in one order, both ways round.
 
     Pairs are made inside an order, once per order and unordered pair, and mirrored
-    after counting. The rank filter keeps ``k`` rows per product and task before the
-    exchange, so a product with very many partners doesn't fill one task.
+    after counting.
     """
     item = F.struct("product_id", F.col("product_category_name").alias("category"))
     orders = (
@@ -117,7 +116,15 @@ def cross_sell(lines: DataFrame, k: int = 10) -> DataFrame:
     pairs = orders.select(F.inline(F.array_distinct(F.flatten(F.transform("items", partners)))))
     counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_orders"))
     side = lambda one, other: F.struct(F.col(one).alias("product_id"), F.col(other).alias("partner_id"))
-    both = counted.select("n_orders", F.inline(F.array(side("a", "b"), side("b", "a"))))
+    return counted.select(F.inline(F.array(side("a", "b"), side("b", "a"))), "n_orders")
+
+
+def cross_sell(lines: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` products of other categories most often in the same order.
+
+    The rank filter keeps ``k`` rows per product and task before the exchange, so a
+    product with very many partners doesn't fill one task.
+    """
     best = Window.partitionBy("product_id").orderBy(F.col("n_orders").desc(), "partner_id")
-    ranked = both.withColumn("partner_rank", F.row_number().over(best)).filter(F.col("partner_rank") <= k)
+    ranked = product_pairs(lines).withColumn("partner_rank", F.row_number().over(best)).filter(F.col("partner_rank") <= k)
     return ranked.select("product_id", "partner_rank", "partner_id", "n_orders")

@@ -28,11 +28,12 @@ SEGMENTS = ["VIP Loyalists", "Sleeping Big-Spenders", "Promising New", "Low-Valu
 FEATURES = ["r_z", "f_z", "m_z"]
 
 
-def rfm_base(abt: DataFrame) -> DataFrame:
-    """Per person: recency (days since last purchase, from the day after the
-    table's last purchase), frequency (distinct orders), monetary (order totals
-    once per order) and the churn flag (recency over 180 days)."""
-    snapshot = abt.agg(F.max("purchase_dt") + F.expr("INTERVAL 1 DAY")).scalar()
+def rfm_base(abt: DataFrame, snapshot: Column | None = None) -> DataFrame:
+    """Per person: recency (days since last purchase, counted to ``snapshot``, by
+    default the day after the table's last purchase), frequency (distinct orders),
+    monetary (order totals once per order) and the churn flag (recency over 180 days)."""
+    if snapshot is None:
+        snapshot = abt.agg(F.max("purchase_dt") + F.expr("INTERVAL 1 DAY")).scalar()
     per_order = (
         abt.filter(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_unique_id", "order_id")

@@ -380,6 +380,38 @@ def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.repurchase_curve(Pipeline(spark, data_dir).abt())
 
 
+def late_delivery_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return rates after late and punctual first deliveries, compared within state and month."""
+    from ..operators import lateness
+
+    return lateness.late_delivery_effect(Pipeline(spark, data_dir).abt())
+
+
+def repurchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each person to buy again within 180 days, tested on the latest 180; stored with its ROC-AUC."""
+    return Pipeline(spark, data_dir).repurchase_forecast()
+
+
+def delivery_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery days of the latest month's orders, forecast at purchase; stored with the mean errors."""
+    return Pipeline(spark, data_dir).delivery_forecast()
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person, up to ten products not bought yet that are bought together with theirs."""
+    from ..operators import recommend
+
+    return recommend.recommend(Pipeline(spark, data_dir).abt())
+
+
+def export_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values and shifted distributions of the raw exports, per column and month."""
+    from ..operators import drift
+
+    raw = Pipeline(spark, data_dir).raw
+    return drift.monthly_drift(raw.shop_orders, raw.order_items, raw.order_payments)
+
+
 # ------------------------------------------------------------ dashboard
 def mart_quality_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dropped at each cleaning step, ordered from fewest to most."""

@@ -205,6 +205,23 @@ class Pipeline:
         metrics = self.store.write("churn_metrics", _one_row(counts, auc))
         return model, metrics
 
+    def repurchase_forecast(self) -> DataFrame:
+        """Persons with their chance to buy again; the ROC-AUC is stored as ``repurchase_quality``."""
+        from ..operators import forecasts, ranking
+
+        stored = self.store.get_or_build("repurchase_forecast", lambda: forecasts.repurchase_forecast(self.abt()))
+        scored = stored.filter(F.col("probability").isNotNull())
+        self.store.get_or_build("repurchase_quality", lambda: ranking.rank_auc(scored, "probability", "buys_again"))
+        return stored
+
+    def delivery_forecast(self) -> DataFrame:
+        """The latest orders with forecast delivery days; mean errors are stored as ``delivery_errors``."""
+        from ..operators import forecasts
+
+        stored = self.store.get_or_build("delivery_forecast", lambda: forecasts.delivery_forecast(self.abt(), self.raw.sellers))
+        self.store.get_or_build("delivery_errors", lambda: forecasts.delivery_errors(stored))
+        return stored
+
     def new_person_scores(self) -> DataFrame:
         """Persons who first bought in the latest month, scored by the model of the months before.
 
