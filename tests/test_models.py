@@ -4,10 +4,12 @@ import math
 import random
 
 import numpy as np
+import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import churn, segmentation
-from bazaarlens.operators.rfm import feature_vectors
+from bazaarlens.operators.rfm import feature_vectors, fit_kmeans
 from bazaarlens.operators.silhouette import sampled_silhouette
 
 
@@ -98,6 +100,32 @@ def test_k_sweep_reports_each_k_with_falling_inertia(spark):
     assert rows[0]["inertia"] > rows[2]["inertia"]
 
 
+@pytest.fixture
+def persisted_inputs(monkeypatch):
+    """Whether each k-means fit was given a persisted frame, which it would decode again in every iteration."""
+    found, fit = [], KMeans.fit
+
+    def recorded(self, dataset, *rest):
+        found.append(dataset.storageLevel.useMemory)
+        return fit(self, dataset, *rest)
+
+    monkeypatch.setattr(KMeans, "fit", recorded)
+    return found
+
+
+def line_of_vectors(spark, n=60):
+    rows = spark.range(n).selectExpr("string(id) customer_unique_id", "double(id) r_z", "double(id % 7) f_z", "double(id % 3) m_z")
+    return feature_vectors(rows).persist()
+
+
+def test_kmeans_starts_keep_their_vectors_in_memory(spark, persisted_inputs):
+    vectors = line_of_vectors(spark)
+    model = fit_kmeans(vectors, 2, n_init=3)
+    assert persisted_inputs == [False] * 3
+    assert {r["cluster"] for r in model.transform(vectors).collect()} == {0, 1}
+    vectors.unpersist()
+
+
 def test_churn_model_scores_every_test_person(spark):
     data = persons(spark, n=400)
     split = churn.churn_split(data)
