@@ -126,6 +126,13 @@ def test_kmeans_starts_keep_their_vectors_in_memory(spark, persisted_inputs):
     vectors.unpersist()
 
 
+def test_k_sweep_keeps_its_vectors_in_memory(spark, persisted_inputs):
+    vectors = line_of_vectors(spark)
+    assert segmentation.k_sweep(vectors, 2, 4, 42, 600.0).count() == 3
+    assert persisted_inputs == [False] * 3
+    vectors.unpersist()
+
+
 def test_churn_model_scores_every_test_person(spark):
     data = persons(spark, n=400)
     split = churn.churn_split(data)
