@@ -5,10 +5,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import churn, segmentation
+from bazaarlens.operators.ranking import rank_auc
 from bazaarlens.operators.rfm import feature_vectors, fit_kmeans
 from bazaarlens.operators.silhouette import sampled_silhouette
 
@@ -143,3 +145,28 @@ def test_churn_model_scores_every_test_person(spark):
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in scores)
     total = sum(v for _, v in churn.importances(model))
     assert math.isclose(total, 1.0, rel_tol=1e-6)
+
+
+def test_counted_bins_give_as_good_a_churn_model(spark, monkeypatch):
+    data = persons(spark, n=3000).persist()
+    learn, held_out = data.filter("customer_unique_id < 'p02000'"), data.filter("customer_unique_id >= 'p02000'")
+    fitted, fit = [], GBTClassifier.fit
+
+    def recorded(self, dataset, *rest):
+        fitted.append(dataset)
+        return fit(self, dataset, *rest)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recorded)
+    monkeypatch.setitem(churn.GBT_PARAMS, "maxIter", 10)
+    twice = learn.union(learn)
+    auc = []
+    for rows_per_task in (10_000, 1000):
+        monkeypatch.setattr(churn, "ROWS_PER_TASK", rows_per_task)
+        model = churn.train(twice)
+        auc.append(rank_auc(churn.score(model, held_out), "churn_probability", "is_churn").first()["auc"])
+        assert {name for name, _ in churn.importances(model)} == set(churn.FEATURES + churn.FLAGS)
+    assert abs(auc[0] - auc[1]) < 0.03
+    whole, binned = fitted
+    assert whole.count() == 4000
+    assert binned.count() <= 2000 and binned.agg(F.sum("persons")).first()[0] == 4000
+    data.unpersist()
