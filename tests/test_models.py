@@ -170,3 +170,16 @@ def test_counted_bins_give_as_good_a_churn_model(spark, monkeypatch):
     assert whole.count() == 4000
     assert binned.count() <= 2000 and binned.agg(F.sum("persons")).first()[0] == 4000
     data.unpersist()
+
+
+def test_splits_and_folds_carry_no_features_through_the_sort(spark, monkeypatch):
+    sorted_columns, positions = [], churn.global_positions
+
+    def recorded(df, *rest):
+        sorted_columns.append(df.columns)
+        return positions(df, *rest)
+
+    monkeypatch.setattr(churn, "global_positions", recorded)
+    data = persons(spark, n=50)
+    assert churn.churn_folds(data).count() == churn.churn_split(data).count() == 50
+    assert sorted_columns == [["customer_unique_id", "is_churn", "_h"]] * 2
