@@ -66,3 +66,12 @@ def test_reachable_nodes(spark):
         for a, b in edges:
             label[a] = label[b] = min(label[a], label[b])
     assert found == {k: v for k, v in label.items() if any(k in e and e[0] != e[1] for e in edges)}
+
+
+def test_tables_that_grow_with_the_corpus_are_not_sent_through_the_driver(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = shingles.join_near_texts(docs)
+    assert len(found.collect()) == len(texts)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" not in plan
