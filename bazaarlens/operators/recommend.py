@@ -36,7 +36,8 @@ def _product_sets(abt: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``customer_unique_id, set_id`` and ``set_id, product_id``.
 
     A set is named by its size and two sums of 64-bit hashes, so that no person's
-    products are gathered in one row.
+    products are gathered in one row. The name goes through every later shuffle, so it
+    is kept as a digest of 16 bytes.
     """
     bought = (
         abt.filter(F.col("customer_unique_id").isNotNull() & F.col("product_category_name").isNotNull())
@@ -44,7 +45,8 @@ def _product_sets(abt: DataFrame) -> tuple[DataFrame, DataFrame]:
         .distinct()
     )
     sums = [F.sum(F.xxhash64("product_id", F.lit(seed)).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
-    persons = bought.groupBy("customer_unique_id").agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), *sums).alias("set_id"))
+    name = F.concat_ws(":", F.count(F.lit(1)).cast("string"), *sums)
+    persons = bought.groupBy("customer_unique_id").agg(F.unhex(F.md5(name)).alias("set_id"))
     return persons, bought.join(persons, "customer_unique_id").select("set_id", "product_id").distinct()
 
 

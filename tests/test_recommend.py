@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from bazaarlens.operators.recommend import recommend
+from bazaarlens.operators.recommend import _product_sets, recommend
 
 SCHEMA = "customer_unique_id string, order_id string, product_id string, product_category_name string"
 
@@ -46,3 +46,10 @@ def test_equals_brute_force_with_a_best_seller(spark, seed):
 
 def test_no_purchases_give_no_rows(spark):
     assert recommend(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_names_of_product_sets_are_short_and_tell_sets_apart(spark):
+    rows = [("a", "o1", "p1", "c"), ("a", "o2", "p2", "c"), ("b", "o3", "p2", "c"), ("b", "o3", "p1", "c"), ("d", "o4", "p1", "c")]
+    names = dict(_product_sets(spark.createDataFrame(rows, SCHEMA))[0].collect())
+    assert names["a"] == names["b"] != names["d"]
+    assert {len(name) for name in names.values()} == {16}
