@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from bazaarlens.llm.language import fit_languages, identify_languages
 from bazaarlens.llm.mixing import mix_sources
-from bazaarlens.llm.packing import pack, pack_sequences
+from bazaarlens.llm.packing import pack, pack_sequences, word_tokens
 from bazaarlens.llm.quality import fit_quality, score_quality
 from bazaarlens.llm.samples import labelled_keys, labelled_sample
 
@@ -54,6 +54,20 @@ def test_every_token_lies_in_one_piece(spark):
     assert pack_sequences(df.limit(0), TOKENIZER).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs tokenizer files")
+def test_known_pieces_are_not_encoded_again():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    first, _ = word_tokens(definition).encode(["Ça va, naïve 日本語"], 2)
+    known = word_tokens(definition)
+    known.learn_pieces = None
+    again, starts = known.encode(["ça VA, naïve, 日本語", "va"], 2)
+    del known.learn_pieces
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert first.tolist() == [*tokenizer.encode("Ça va, naïve 日本語", add_special_tokens=False).ids, 2]
+    assert again[: starts[1]].tolist() == [*tokenizer.encode("ça VA, naïve, 日本語", add_special_tokens=False).ids, 2]
+
+
 def test_mix_meets_the_limit_and_keeps_all(spark):
     rows = [(i, "w " * 20, "big" if i % 10 else ("small" if i % 20 else None)) for i in range(4000)]
     df = spark.createDataFrame([(i, f"{t}{i}", s) for i, t, s in rows] + [(-1, None, "mute")], "id long, text string, source string")
