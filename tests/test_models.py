@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.operators import churn, segmentation
 from bazaarlens.operators.ranking import rank_auc
-from bazaarlens.operators.rfm import feature_vectors, fit_kmeans
+from bazaarlens.operators.rfm import feature_vectors, fit_kmeans, kmeans_segments
 from bazaarlens.operators.silhouette import sampled_silhouette
 
 
@@ -183,3 +183,15 @@ def test_splits_and_folds_carry_no_features_through_the_sort(spark, monkeypatch)
     data = persons(spark, n=50)
     assert churn.churn_folds(data).count() == churn.churn_split(data).count() == 50
     assert sorted_columns == [["customer_unique_id", "is_churn", "_h"]] * 2
+
+
+def test_segments_bring_no_values_back_by_a_join(spark, capsys):
+    rows = [(f"p{i}", i % 300, 1 + i % 3, 10.0 + i % 70, int(i % 300 > 180)) for i in range(400)]
+    base = spark.createDataFrame(rows, "customer_unique_id string, recency long, frequency long, monetary double, is_churn int")
+    segmented, _, vectors = kmeans_segments(base, 4, n_init=2)
+    values = segmented.select("customer_unique_id", "recency", "frequency", "monetary", "is_churn")
+    assert sorted(map(tuple, values.collect())) == sorted(rows)
+    segmented.explain()
+    # The one join left looks up the name of each cluster.
+    assert capsys.readouterr().out.count("Join ") == 1
+    vectors.unpersist()
